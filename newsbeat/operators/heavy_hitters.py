@@ -1,0 +1,63 @@
+"""Bounded-memory heavy hitters: mergeable Misra-Gries summaries per group.
+
+Each task summarises its rows per group into at most `capacity` (key, counter) pairs; summaries
+are then merged per group. After every merge the (capacity+1)-th largest counter is subtracted
+from all counters and only positive ones are kept, which bounds memory by `capacity` per group
+and keeps every estimate within [c - N/(capacity+1), c] for a key with true count c among N rows
+of the group (Misra & Gries 1982; mergeability: Agarwal et al., 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, types as T
+
+
+def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    top = counts.nlargest(capacity + 1)
+    cut = top.iloc[-1]
+    kept = top.iloc[:capacity] - cut
+    return kept[kept > 0]
+
+
+def _summarise(group_col: str, key_col: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict = {}
+        for pdf in batches:
+            for group, part in pdf.groupby(group_col, sort=False):
+                counts = part[key_col].value_counts()
+                if group in summaries:
+                    counts = summaries[group].add(counts, fill_value=0)
+                summaries[group] = _shrink(counts, capacity)
+        for group, counts in summaries.items():
+            yield pd.DataFrame({group_col: [group] * len(counts),
+                                key_col: counts.index.astype(object),
+                                "counter": counts.values.astype("int64")})
+    return run
+
+
+def _merge(group_col: str, key_col: str, capacity: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        merged = _shrink(pdf.groupby(key_col)["counter"].sum(), capacity)
+        return pd.DataFrame({group_col: [pdf[group_col].iloc[0]] * len(merged),
+                             key_col: merged.index.astype(object),
+                             "counter": merged.values.astype("int64")})
+    return run
+
+
+def misra_gries(rows: DataFrame, group_col: str, key_col: str, capacity: int) -> DataFrame:
+    """Per group: up to `capacity` keys with lower-bound counters (BIGINT `counter`).
+
+    Each task emits at most one summary per group, so the merge of a group sees at most
+    capacity x tasks rows, whatever the number of distinct keys or rows.
+    """
+    schema = T.StructType([T.StructField(group_col, rows.schema[group_col].dataType),
+                           T.StructField(key_col, rows.schema[key_col].dataType),
+                           T.StructField("counter", T.LongType())])
+    partial = rows.select(group_col, key_col).mapInPandas(
+        _summarise(group_col, key_col, capacity), schema)
+    return partial.groupBy(group_col).applyInPandas(_merge(group_col, key_col, capacity), schema)
