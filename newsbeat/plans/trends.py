@@ -204,3 +204,31 @@ DAILY_DISTINCT_TOPICS_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, m AS (
 SELECT r.date, r.n_records, coalesce(m.n_mentions, 0) AS n_mentions,
        coalesce(t.n_topics, 0) AS n_topics
 FROM r LEFT JOIN m USING (date) LEFT JOIN t USING (date)"""
+
+
+def topic_burst_scores(spark: SparkSession, tables: str, threshold: float = 3.0) -> DataFrame:
+    """Names whose daily record count jumps at least `threshold` deviations above their mean
+    over the seven calendar days before (missing days count as 0; deviation floored at 1)."""
+    counts = article_counts(feed_lines(spark, tables)).withColumn("_d", F.unix_date("date"))
+    w = Window.partitionBy("topic").orderBy("_d").rangeBetween(-7, -1)
+    s1 = F.coalesce(F.sum("count").over(w), F.lit(0)).cast("double")
+    s2 = F.coalesce(F.sum(F.col("count") * F.col("count")).over(w), F.lit(0)).cast("double")
+    stats = counts.select("date", "topic", "count", (s1 / 7).alias("mean_7"),
+                          F.sqrt(F.greatest(s2 / 7 - (s1 / 7) * (s1 / 7), F.lit(0.0)))
+                          .alias("sd_7"))
+    z = (F.col("count") - F.col("mean_7")) / F.greatest(F.col("sd_7"), F.lit(1.0))
+    return stats.withColumn("z", z).where(F.col("z") >= threshold)
+
+
+TOPIC_BURST_SCORES_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, s AS (
+  SELECT c.date, c.topic, c.count,
+         coalesce(sum(p.count), 0) / 7.0 AS mean_7,
+         sqrt(greatest(coalesce(sum(p.count * p.count), 0) / 7.0
+                       - (coalesce(sum(p.count), 0) / 7.0) * (coalesce(sum(p.count), 0) / 7.0), 0))
+           AS sd_7
+  FROM article_counts c LEFT JOIN article_counts p
+    ON p.topic = c.topic AND p.date BETWEEN c.date - INTERVAL 7 DAY AND c.date - INTERVAL 1 DAY
+  GROUP BY c.date, c.topic, c.count
+)
+SELECT date, topic, count, mean_7, sd_7, (count - mean_7) / greatest(sd_7, 1.0) AS z FROM s
+WHERE (count - mean_7) / greatest(sd_7, 1.0) >= 3"""
