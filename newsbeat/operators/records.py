@@ -12,16 +12,27 @@ Either way a record only counts when its stamp (field 1) is an exact `yyyyMMddHH
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import csv_fields, field, split_fields
 from newsbeat.functions.stamps import stamp_day, stamp_time
 
 
+def parse_once(lines: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add the column `name` = `parsed`, evaluated exactly once per line.
+
+    Catalyst pushes filters below projections by copying the projected expression into the
+    filter, so a filter on a parsed field would parse the line again for every reference. A
+    one-element explode is a boundary filters cannot cross: the line is parsed once, and filters
+    on the parsed value run on the parsed value.
+    """
+    return lines.select(*lines.columns, F.explode(F.array(parsed)).alias(name))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add `fields` (all tab-separated fields) and `n_fields` to every line."""
-    return (lines.withColumn("fields", split_fields(F.col("line")))
+    return (parse_once(lines, split_fields(F.col("line")), "fields")
             .withColumn("n_fields", F.size("fields")))
 
 
@@ -65,14 +76,14 @@ def typed_records(lines: DataFrame) -> DataFrame:
     Adds `day` (the date of an exact stamp, else null) and `collection_id` (field 2 as an
     integer, else null).
     """
-    parsed = (lines.where(F.col("line") != "")
-              .select("file_path", "line_no", csv_fields(F.col("line")).alias("r")))
+    parsed = parse_once(lines.where(F.col("line") != "").select("file_path", "line_no", "line"),
+                        csv_fields(F.col("line")), "r")
     return parsed.select(
         "file_path", "line_no", "r.*",
         stamp_day(F.col("r.DATE")).alias("day"),
         integer_or_null(F.col("r.SourceCollectionIdentifier")).alias("collection_id"))
 
 
-def integer_or_null(text: "F.Column") -> "F.Column":
+def integer_or_null(text: Column) -> Column:
     """Text as a 32-bit integer when it is one (optional sign, digits), else null."""
     return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
