@@ -185,7 +185,7 @@ ARTICLE_REPORT_ROWS_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, top AS (
          list({'topic': topic, 'count': count} ORDER BY count DESC, topic) AS result
   FROM top GROUP BY date
 )
-SELECT date, result, to_json({'date': date, 'result': result}) AS json FROM rep"""
+SELECT date, result, CAST(to_json({'date': date, 'result': result}) AS VARCHAR) AS json FROM rep"""
 
 DAILY_TOP_ARTICLES_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, top AS (
   SELECT * FROM article_counts

@@ -133,7 +133,8 @@ FROM c QUALIFY rank <= 3"""
 TOPIC_SOURCE_DIVERSITY_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, s AS (
   SELECT date, topic, f[4] AS src, count(*) AS n FROM rec_topics GROUP BY ALL
 )
-SELECT date, topic, sum(n) AS n_records, count(*) AS n_sources, max(n) / sum(n) AS top_source_share
+SELECT date, topic, CAST(sum(n) AS BIGINT) AS n_records, count(*) AS n_sources,
+       max(n) / sum(n) AS top_source_share
 FROM s GROUP BY date, topic"""
 
 TOPIC_DAILY_TONE_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, t AS (

@@ -160,7 +160,7 @@ _REASON = """CASE WHEN len(f) < 24 THEN 'too_few_fields'
      WHEN f[3] <> '' AND NOT (regexp_full_match(f[3], '[+-]?[0-9]+')
                               AND try_cast(f[3] AS INTEGER) IS NOT NULL) THEN 'bad_collection'
      ELSE 'ok' END"""
-_BATCH = "strptime(substr(regexp_extract(file_path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S')"
+_BATCH = "timezone('UTC', strptime(substr(regexp_extract(file_path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S'))"
 
 QUARANTINE_MALFORMED_LINES_SQL = """
 SELECT file_path, line_no, CAST(len(f) AS INTEGER) AS n_fields, reason FROM (

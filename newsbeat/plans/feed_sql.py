@@ -14,12 +14,13 @@ plain AS (
   FROM gkg_lines WHERE ends_with(file_path, '.gkg.csv')
 ), recs AS (
   SELECT file_path, line_no, line, f,
-         strptime(f[2], '%Y%m%d%H%M%S') AS event_time,
+         strptime(f[2], '%Y%m%d%H%M%S') AS ts,
+         timezone('UTC', strptime(f[2], '%Y%m%d%H%M%S')) AS event_time,
          CAST(strptime(f[2], '%Y%m%d%H%M%S') AS DATE) AS date
   FROM plain
   WHERE len(f) >= 24 AND """ + STAMP_OK.format(s="f[2]") + """
 ), rec_topics AS (
-  SELECT file_path, line_no, date, event_time, f, u.topic
+  SELECT file_path, line_no, date, ts, event_time, f, u.topic
   FROM recs, unnest(list_distinct(list_filter(
          list_transform(string_split(f[24], ';'), lambda e: split_part(e, ',', 1)),
          lambda n: n <> ''))) AS u(topic)

@@ -295,7 +295,7 @@ SELECT file_path, line_no, nullif(f[1], '') AS record_id, event_time, date AS da
        nullif(f[26], '') AS translation_info
 FROM recs"""
 
-_BATCH = "strptime(substr(regexp_extract(file_path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S')"
+_BATCH = "timezone('UTC', strptime(substr(regexp_extract(file_path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S'))"
 
 UPSERT_FEED_RECORDS_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, d AS (
   SELECT f[1] AS record_id, event_time, f[4] AS source_name, nullif(f[24], '') AS all_names,

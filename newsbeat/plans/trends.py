@@ -146,7 +146,7 @@ FROM article_counts c LEFT JOIN article_counts p
   ON p.topic = c.topic AND p.date = c.date - INTERVAL 1 DAY"""
 
 TOPIC_ROLLING_7DAY_SQL = "WITH " + ARTICLE_RECORDS_CTE + """
-SELECT c.date, c.topic, sum(p.count) AS count_7d, CAST(count(*) AS INTEGER) AS days_7d
+SELECT c.date, c.topic, CAST(sum(p.count) AS BIGINT) AS count_7d, CAST(count(*) AS INTEGER) AS days_7d
 FROM article_counts c JOIN article_counts p
   ON p.topic = c.topic AND p.date BETWEEN c.date - INTERVAL 6 DAY AND c.date
 GROUP BY c.date, c.topic"""
@@ -166,7 +166,7 @@ WHERE NOT EXISTS (SELECT 1 FROM top p WHERE p.topic = t.topic
                   AND p.date = t.date - INTERVAL 1 DAY)"""
 
 BATCH_TOP_TOPICS_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, c AS (
-  SELECT strptime(substr(regexp_extract(file_path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S') AS batch_at,
+  SELECT timezone('UTC', strptime(substr(regexp_extract(file_path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S')) AS batch_at,
          topic, count(*) AS count
   FROM rec_topics GROUP BY ALL
 )
@@ -175,7 +175,7 @@ SELECT batch_at, CAST(row_number() OVER (PARTITION BY batch_at ORDER BY count DE
 FROM c QUALIFY rank <= 5"""
 
 HOURLY_TOPIC_COUNTS_SQL = "WITH " + ARTICLE_RECORDS_CTE + """
-SELECT date_trunc('hour', event_time) AS hour, topic, count(*) AS count
+SELECT timezone('UTC', date_trunc('hour', ts)) AS hour, topic, count(*) AS count
 FROM rec_topics GROUP BY ALL"""
 
 WEEKLY_TOP_TOPICS_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, c AS (
