@@ -170,28 +170,31 @@ def stored_daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 
 def run_incremental_counts(spark: SparkSession, tables: str, counts_path: str,
-                           log_path: str, run_id: int) -> list[str]:
+                           log_path: str, run_id: int) -> int:
     """Add the counts of unfinished files into the stored counts and log them as done.
 
     A file is finished when the earlier loader's log or this job's own log (`log_path`) marks it
-    done. Counts are stored per file inside date partitions, so reprocessing a file after a stop
-    replaces its contribution instead of adding it twice; files are logged only after their counts
-    are committed. Returns the files processed in this run.
+    done. The set of files to process is fixed first (checkpointed), so files arriving meanwhile
+    wait for the next run. Counts are stored per file inside date partitions, so reprocessing a
+    file after a stop replaces its contribution instead of adding it twice; files are logged only
+    after their counts are committed. Returns the number of files processed.
     """
+    checkpoint_root(spark)
     earlier = finished_files(load_log(spark, tables))
     own = _read_or_none(spark, log_path)
     done = earlier if own is None else earlier.unionByName(finished_files(own)).distinct()
-    pending_lines = feed_lines(spark, tables).join(done, "file_path", "left_anti")
-    contributions = file_topic_counts(pending_lines)
-    files = (select_files(pending_lines, ARTICLE_FILES).select("file_path").distinct())
-    processed = [r.file_path for r in files.collect()]
-    if not processed:
-        return []
-    _merge_by_file(spark, contributions, counts_path, "date")
-    entries = spark.createDataFrame([(p, run_id, "done") for p in processed],
-                                    "file_path string, run_id long, status string")
-    entries.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(log_path)
-    return processed
+    lines = feed_lines(spark, tables)
+    pending = (select_files(lines, ARTICLE_FILES).select("file_path").distinct()
+               .join(done, "file_path", "left_anti").checkpoint(eager=True))
+    n_files = pending.count()
+    if n_files == 0:
+        return 0
+    _merge_by_file(spark, file_topic_counts(lines.join(pending, "file_path", "left_semi")),
+                   counts_path, "date")
+    (pending.select("file_path", F.lit(run_id).cast("long").alias("run_id"),
+                    F.lit("done").alias("status"), F.current_timestamp().alias("logged_at"))
+     .write.mode("append").parquet(log_path))
+    return n_files
 
 
 # --- Manifest and loader state ---------------------------------------------------------------

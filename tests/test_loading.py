@@ -47,8 +47,8 @@ def test_incremental_counts_restart_processes_each_file_once(spark, scratch):
     tables = data_dir("sf0.01")
     counts, log = f"{scratch}/counts", f"{scratch}/log"
     first = loading.run_incremental_counts(spark, tables, counts, log, run_id=100)
-    assert first
-    assert loading.run_incremental_counts(spark, tables, counts, log, run_id=101) == []
+    assert first > 0
+    assert loading.run_incremental_counts(spark, tables, counts, log, run_id=101) == 0
     stored = loading.stored_daily_counts(spark, counts)
     assert_same_rows(stored.collect(), loading.incremental_article_counts(spark, tables).collect())
     # Counts over finished files plus the stored counts give the counts over all files.
