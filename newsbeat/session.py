@@ -29,17 +29,21 @@ def build_session(app_name: str = "newsbeat", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by `spark.checkpoint.dir`.
+    """The shared folder where jobs checkpoint, registered as the context's checkpoint folder.
 
-    Iterative jobs cut their lineage there so that a lost executor never forces a recomputation
-    from the first iteration. The setting must name storage every executor can reach; a job
-    fails early instead of silently using a machine-local folder.
+    A checkpoint folder already set on the context is kept; otherwise it is taken from
+    `spark.checkpoint.dir`, or if that is unset, a `_checkpoints` folder under the SQL warehouse,
+    which on a cluster lives on shared storage. Iterative jobs cut their lineage there, so a lost executor resumes from
+    the last checkpoint instead of the first iteration.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
