@@ -14,7 +14,7 @@ from newsbeat.functions.fields import field
 from newsbeat.functions.names import mention_names
 from newsbeat.functions.numbers import tone_of
 from newsbeat.operators.counting import count_by
-from newsbeat.operators.ranking import top_names
+from newsbeat.operators.ranking import top_k_exact, top_names
 from newsbeat.plans.article_job import feed_records, topics_of_records
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE
 from newsbeat.sources.feed_table import feed_lines, news_sources
@@ -157,3 +157,44 @@ TRANSLATED_SHARE_BY_LANGUAGE_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, l AS (
 ), c AS (SELECT date, language, count(*) AS n_records FROM l GROUP BY ALL)
 SELECT date, language, n_records, n_records / sum(n_records) OVER (PARTITION BY date) AS share
 FROM c"""
+
+
+def source_topic_bias(spark: SparkSession, tables: str, k: int = 5,
+                      min_records: int = 2) -> DataFrame:
+    """Per source, the k names it covers most out of proportion to the whole feed.
+
+    bias = ln((n_st + 1) / (n_s + 1)) - ln((n_t + 1) / (N + 1)) for n_st records of source s
+    holding name t, n_s records of s, n_t records holding t and N records overall; only names
+    the source holds in at least `min_records` records qualify. Ties go to the name first in
+    code-point order.
+    """
+    recs = _records(spark, tables)
+    per_pair = count_by(topics_of_records(recs, ["source_name"]), ["source_name", "topic"], "n_st")
+    per_source = count_by(recs, ["source_name"], "n_s")
+    per_topic = per_pair.groupBy("topic").agg(F.sum("n_st").alias("n_t"))
+    # The feed total is a single row, looked up by a constant key.
+    total = recs.agg(F.count(F.lit(1)).alias("n_all")).withColumn("_one", F.lit(1))
+    scored = (per_pair.where(F.col("n_st") >= min_records)
+              .join(per_source, "source_name").join(per_topic, "topic")
+              .withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+              .withColumn("bias", F.log((F.col("n_st") + 1) / (F.col("n_s") + 1))
+                          - F.log((F.col("n_t") + 1) / (F.col("n_all") + 1))))
+    return top_k_exact(scored, ["source_name"], k, [F.desc("bias"), F.asc("topic")]).select(
+        "source_name", F.col("rank").cast("int").alias("rank"), "topic", "n_st",
+        F.col("n_t").cast("long").alias("n_t"), "bias")
+
+
+SOURCE_TOPIC_BIAS_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, st AS (
+  SELECT f[4] AS source_name, topic, count(*) AS n_st FROM rec_topics GROUP BY ALL
+), s AS (SELECT f[4] AS source_name, count(*) AS n_s FROM recs GROUP BY ALL),
+t AS (SELECT topic, sum(n_st) AS n_t FROM st GROUP BY topic),
+n AS (SELECT count(*) AS n_all FROM recs),
+sc AS (
+  SELECT st.source_name, st.topic, st.n_st, CAST(t.n_t AS BIGINT) AS n_t,
+         ln((st.n_st + 1) / (s.n_s + 1)) - ln((t.n_t + 1) / (n.n_all + 1)) AS bias
+  FROM st JOIN s USING (source_name) JOIN t USING (topic), n
+  WHERE st.n_st >= 2
+)
+SELECT source_name, CAST(row_number() OVER (PARTITION BY source_name ORDER BY bias DESC, topic)
+       AS INTEGER) AS rank, topic, n_st, n_t, bias
+FROM sc QUALIFY rank <= 5"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Time zone UTC keeps timestamps in reports as written in the
@@ -44,8 +42,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the shared checkpoint folder for one run's intermediate data."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
