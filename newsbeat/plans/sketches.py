@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
-from newsbeat.operators.counting import count_by
 from newsbeat.operators.heavy_hitters import misra_gries
 from newsbeat.operators.ranking import top_names
 from newsbeat.plans.article_job import article_counts, feed_records, topics_of_records
-from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE
 from newsbeat.sources.feed_table import feed_lines
 
 
@@ -76,8 +74,3 @@ def sample_feed_records(spark: SparkSession, tables: str, fraction: float = 0.01
     return (recs.where(keep_fraction(seed, fraction, F.col("file_path"), F.col("line_no")))
             .select("file_path", "line_no", "date",
                     field(F.col("fields"), S.RECORD_ID).alias("record_id")))
-
-
-# Reference SQL is given only where the answer is exact.
-APPROX_TOPIC_COUNT_PERCENTILES_N_SQL = "WITH " + ARTICLE_RECORDS_CTE + """
-SELECT date, count(*) AS n_topics FROM article_counts GROUP BY date"""
