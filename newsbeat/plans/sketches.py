@@ -29,12 +29,12 @@ def approx_distinct_topics_per_day(spark: SparkSession, tables: str,
 
 
 def approx_daily_top_articles(spark: SparkSession, tables: str, k: int = 10,
-                              capacity: int = 1000) -> DataFrame:
+                              capacity: int = 10000) -> DataFrame:
     """Estimated top-k names per day by records, from Misra-Gries summaries of `capacity`.
 
-    Estimates never exceed the true count and fall short by at most N/(capacity+1) for N
-    record-name rows of the day; the day's records N_rec bound it too, since each record holds a
-    name at most once.
+    Estimates never exceed the true count and fall short by at most M/(capacity+1) for M
+    record-name rows of the day. With the default capacity that stays within 1% of the day's
+    records as long as records hold 100 distinct names or fewer on average.
     """
     rows = topics_of_records(feed_records(feed_lines(spark, tables)), ["date"])
     summary = misra_gries(rows, "date", "topic", capacity).withColumnRenamed("counter", "count")

@@ -92,3 +92,25 @@ def test_sample_is_reproducible_whatever_the_partitioning(spark):
         kept[d] += 1
     for d, n in per_day.items():
         assert abs(kept[d] - 0.01 * n) <= 3 * (0.01 * n) ** 0.5 + 1
+
+
+def test_misra_gries_guarantee_on_skewed_keys(spark):
+    import random
+    from newsbeat.operators.heavy_hitters import misra_gries
+    rnd = random.Random(11)
+    # Made-up keys: one key holds a third of the rows, the rest follow a long tail.
+    rows = [("g", "hot" if rnd.random() < 1 / 3 else f"k{int(rnd.paretovariate(1.1))}")
+            for _ in range(20000)]
+    df = spark.createDataFrame(rows, "g string, key string").repartition(6)
+    cap = 50
+    got = {r.key: r.counter for r in misra_gries(df, "g", "key", cap).collect()}
+    exact = defaultdict(int)
+    for _, key in rows:
+        exact[key] += 1
+    bound = len(rows) / (cap + 1)
+    assert len(got) <= cap
+    for key, est in got.items():
+        assert exact[key] - bound <= est <= exact[key]
+    for key, c in exact.items():
+        if c > bound:
+            assert key in got
