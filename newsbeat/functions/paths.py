@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import Column, functions as F
 
-from newsbeat.functions.stamps import stamp_time
+from newsbeat.functions.stamps import stamp_day, stamp_time
 
 # The two feed path patterns: English quarter/three-quarter-hour files, and all feed files.
 MENTION_FILES = "*500.gkg.csv"
@@ -34,3 +34,8 @@ def matches_glob(path: Column, pattern: str) -> Column:
 def batch_time_of_path(path: Column) -> Column:
     """The batch instant named by the 14-digit stamp that starts the file name (UTC)."""
     return stamp_time(F.substring(last_segment(path), 1, 14))
+
+
+def batch_day_of_path(path: Column) -> Column:
+    """The calendar day of the batch stamp that starts the file name."""
+    return stamp_day(F.substring(last_segment(path), 1, 14))

@@ -14,8 +14,8 @@ from pyspark.sql.utils import AnalysisException
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
-from newsbeat.functions.paths import (ARTICLE_FILES, MENTION_FILES, batch_time_of_path,
-                                      matches_glob)
+from newsbeat.functions.paths import (ARTICLE_FILES, MENTION_FILES, batch_day_of_path,
+                                      batch_time_of_path, matches_glob)
 from newsbeat.operators.counting import count_by
 from newsbeat.operators.ranking import global_positions
 from newsbeat.operators.records import integer_or_null, split_lines
@@ -85,7 +85,7 @@ def run_ingest(spark: SparkSession, lines: DataFrame, records_path: str,
     lines = select_files(lines, ARTICLE_FILES)
     _merge_by_file(spark, typed_records_of(lines), records_path, "day")
     rejected = (checked_lines(lines).where(F.col("reason") != "ok")
-                .withColumn("batch_day", F.to_date(batch_time_of_path(F.col("file_path"))))
+                .withColumn("batch_day", batch_day_of_path(F.col("file_path")))
                 .select("file_path", "line_no", "reason", "batch_day"))
     _merge_by_file(spark, rejected, quarantine_path, "batch_day")
 
