@@ -13,21 +13,33 @@ from newsbeat.operators.graph import (connected_components, cooccurrence_counts,
                                       label_propagation, pagerank)
 from newsbeat.plans.article_job import feed_records, record_topic_rows
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE
+from newsbeat.session import checkpoint_root
 from newsbeat.sources.feed_table import feed_lines
 
 RECORD = ["file_path", "line_no"]
 
 
+def _record_topics(spark: SparkSession, tables: str) -> DataFrame:
+    """Record-name rows (file_path, line_no, date, topic), materialised once.
+
+    The pair jobs read these rows two or three times (name counts for pruning, the pruned rows,
+    per-name totals); checkpointing them to the shared folder parses each feed line once.
+    """
+    rows = record_topic_rows(feed_lines(spark, tables)).select(*RECORD, "date", "topic")
+    checkpoint_root(spark)
+    return rows.checkpoint(eager=True)
+
+
 def topic_cooccurrence(spark: SparkSession, tables: str, min_count: int = 2) -> DataFrame:
     """Per day, pairs of names held together by at least `min_count` records."""
-    rows = record_topic_rows(feed_lines(spark, tables))
+    rows = _record_topics(spark, tables)
     return cooccurrence_counts(rows, RECORD, ["date"], min_count).select(
         "date", "topic_a", "topic_b", "count")
 
 
 def topic_graph_edges(spark: SparkSession, tables: str, min_weight: int = 3) -> DataFrame:
     """Undirected edges over the whole span: topic_a < topic_b, weight = records holding both."""
-    rows = record_topic_rows(feed_lines(spark, tables))
+    rows = _record_topics(spark, tables)
     return cooccurrence_counts(rows, RECORD, [], min_weight).withColumnRenamed("count", "weight")
 
 
@@ -85,7 +97,7 @@ def topic_cooccurrence_lift(spark: SparkSession, tables: str, min_count: int = 2
     Pairs of two very common names score near 1; real story links score far above.
     """
     lines = feed_lines(spark, tables)
-    rows = record_topic_rows(lines)
+    rows = _record_topics(spark, tables)
     pairs = cooccurrence_counts(rows, RECORD, ["date"], min_count)
     singles = rows.groupBy("date", "topic").agg(F.count(F.lit(1)).alias("n"))
     days = feed_records(lines).groupBy("date").agg(F.count(F.lit(1)).alias("n_day"))
