@@ -172,13 +172,12 @@ def source_topic_bias(spark: SparkSession, tables: str, k: int = 5,
     per_pair = count_by(topics_of_records(recs, ["source_name"]), ["source_name", "topic"], "n_st")
     per_source = count_by(recs, ["source_name"], "n_s")
     per_topic = per_pair.groupBy("topic").agg(F.sum("n_st").alias("n_t"))
-    # The feed total is a single row, looked up by a constant key.
-    total = recs.agg(F.count(F.lit(1)).alias("n_all")).withColumn("_one", F.lit(1))
+    # The feed's record total enters as a scalar subquery: computed once, used as a value.
+    n_all = recs.agg(F.count(F.lit(1))).scalar()
     scored = (per_pair.where(F.col("n_st") >= min_records)
               .join(per_source, "source_name").join(per_topic, "topic")
-              .withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
               .withColumn("bias", F.log((F.col("n_st") + 1) / (F.col("n_s") + 1))
-                          - F.log((F.col("n_t") + 1) / (F.col("n_all") + 1))))
+                          - F.log((F.col("n_t") + 1) / (n_all + 1))))
     return top_k_exact(scored, ["source_name"], k, [F.desc("bias"), F.asc("topic")]).select(
         "source_name", F.col("rank").cast("int").alias("rank"), "topic", "n_st",
         F.col("n_t").cast("long").alias("n_t"), "bias")
