@@ -43,3 +43,26 @@ def test_counts_aggregate_partially_before_shuffling(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_count" in plan
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning")
+
+
+def test_no_job_pairs_rows_without_keys(spark):
+    from newsbeat.plans import coverage, entities, feed_quality, graphs, loading, sketches
+    tables = data_dir("sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for module, names in [
+            (trends, ["topic_day_over_day", "topic_rolling_7day", "emerging_top_topics",
+                      "topic_share_of_day", "daily_distinct_topics", "topic_burst_scores"]),
+            (coverage, ["country_top_topics", "topic_source_diversity", "source_topic_bias"]),
+            (entities, ["daily_top_countries"]),
+            (feed_quality, ["repeated_record_ids", "repeated_lines", "unknown_sources"]),
+            (loading, ["validate_feed_files", "feed_glob_record_counts", "file_load_status",
+                       "upsert_feed_records", "incremental_article_counts"]),
+            (sketches, ["approx_topic_count_percentiles", "approx_topic_source_reach"]),
+            (graphs, ["topic_cooccurrence", "topic_cooccurrence_lift"]),
+        ]:
+            for name in names:
+                plan = _plan(getattr(module, name)(spark, tables))
+                assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
