@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm.tables import checkpointed, fresh_name, shared_folder
+from newsbeat.llm.tables import checkpointed, fresh_name, shared_folder, with_fields
 from newsbeat.llm.words import read_documents
 
 MIN_DOCS = 10
@@ -127,7 +127,7 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
                 table = table.append_column(name, pa.array([c[i] for c in counts], pa.int64()))
             yield table
 
-    schema = docs.schema.add(n_lines, "long").add(n_dropped, "long")
+    schema = with_fields(docs.schema, {n_lines: "long", n_dropped: "long"})
     return joined.mapInArrow(rewrite, schema)
 
 

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm.tables import checkpointed
+from newsbeat.llm.tables import checkpointed, with_fields
 from newsbeat.llm.words import read_documents
 
 CAPACITY = 1024
@@ -163,7 +163,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
         table = table.drop_columns(["pack_group"])
         return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    return dealt.groupBy("pack_group").applyInArrow(pack, pieces.schema.add("sequence_id", "long").add("offset", "long"))
+    return dealt.groupBy("pack_group").applyInArrow(pack, with_fields(pieces.schema, {"sequence_id": "long", "offset": "long"}))
 
 
 def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:

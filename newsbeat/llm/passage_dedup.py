@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm.tables import fresh_name
+from newsbeat.llm.tables import fresh_name, with_fields
 from newsbeat.llm.words import chunks, find_words, mix, read_documents
 
 WINDOW_WORDS = 35
@@ -146,7 +146,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, bl
             parts.append(part.append_column(n_words, pa.array(words.counts)).append_column(n_removed, pa.array(removed)))
         return pa.concat_tables(parts) if parts else table.slice(0, 0).drop_columns([block]).append_column(n_words, pa.array([], pa.int64())).append_column(n_removed, pa.array([], pa.int64()))
 
-    return dealt.groupBy(block).cogroup(repeated.groupBy("block")).applyInArrow(remove, docs.schema.add(n_words, "long").add(n_removed, "long"))
+    return dealt.groupBy(block).cogroup(repeated.groupBy("block")).applyInArrow(remove, with_fields(docs.schema, {n_words: "long", n_removed: "long"}))
 
 
 def passage_dedup_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 import numpy as np
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from newsbeat.session import checkpoint_root
 
@@ -19,6 +20,11 @@ def fresh_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(schema: StructType, fields: dict[str, str]) -> StructType:
+    """`schema` followed by new fields, given as name and type."""
+    return StructType([*schema.fields, *(StructField(name, DataType.fromDDL(kind)) for name, kind in fields.items())])
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a (narrow) table once and keep it in the shared checkpoint folder."""
     checkpoint_root(frame.sparkSession)
