@@ -41,27 +41,30 @@ def _shrink(batches):
     yield forest.edges()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node has one edge to a centre that has none: then the centre is its component."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out")).union(edges.select("dst", F.lit(0)))
+    counts = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count("*").alias("n"))
+    return counts.filter("out > 1 or (out = 1 and n > 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for every node of `edges` (src, dst: long); the component is its smallest node.
 
     Alternates the large-star and small-star steps: each node's larger neighbours, then its
-    smaller ones, move to the smallest node it knows. Ends when a round changes nothing, after
-    about log2 of the longest chain. Each task first reduces its edges to a forest. The smallest
+    smaller ones, move to the smallest node it knows. Ends when only stars are left, after about
+    log2 of the longest chain. Each task first reduces its edges to a forest. The smallest
     neighbours are computed into a table of their own, so that adaptive execution can split the
     join at nodes with very many edges.
     """
     edges = checkpointed(edges.select("src", "dst").mapInArrow(_shrink, "src long, dst long").distinct())
-    state = None
-    while True:
+    while not _only_stars(edges):
         both = edges.union(edges.select("dst", "src"))
         least = checkpointed(both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least")))
         large = both.join(least, "src").filter("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
         large = checkpointed(large.distinct())
-        least = checkpointed(large.groupBy("src").agg(F.min("dst").alias("least")))
+        least = large.groupBy("src").agg(F.min("dst").alias("least"))
         small = large.join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).filter("src != dst")
         edges = checkpointed(small.union(least.select("src", "least")).distinct())
-        was, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if state == was:
-            break
     roots = edges.select(F.col("dst").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).union(roots)

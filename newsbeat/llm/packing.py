@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 
 import numpy as np
@@ -18,44 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.llm.tables import checkpointed, with_fields
-from newsbeat.llm.words import read_documents
+from newsbeat.llm.words import chunks, read_documents
 
 CAPACITY = 1024
 END_ID = 2
 GROUP_PIECES = 200_000
-CACHED_WORDS = 400_000
 
 # The split pattern and the special token of the 50k byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
-# A space between white space, or at the end after white space, isn't split off by itself.
-_JOINED_SPACE = re.compile(r"\s (?:\s|$)")
 
-
-class WordCache(dict):
-    """Token ids (little-endian unsigned 32-bit) of words with the space before them."""
-
-    def __init__(self, ranks: bytes):
-        super().__init__()
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
-        return ids
-
-    def encode_text(self, text: str) -> bytes:
-        """The ids of a whole text. The vocabulary never joins a word to the space after it."""
-        if _JOINED_SPACE.search(text):
-            return self.encode(text)
-        first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file: lines of a token in base64 and its id."""
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
 
 
 def default_ranks() -> str:
@@ -74,12 +50,12 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int =
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches):
-        cache = WordCache(ranks.value)
+        encoding = load_encoding(ranks.value)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in chunks(whole)):
             rows = []
-            for doc, text in enumerate(batch.column(1)):
-                ids = cache.encode_text(text.as_py() or "") + end
+            for doc, text in enumerate(batch.column(1).to_pylist()):
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 size = len(ids) // 4
                 stops = range((size - 1) % capacity + 1, size + 1, capacity)
                 start = 0

@@ -138,7 +138,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     """
     prints = checkpointed(fingerprints(docs, shingle_words))
     classes = connected_components(linked_fingerprints(prints, radius))
-    least = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+    least = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
                          .join(classes, F.col("fingerprint") == F.col("node"), "left")
                          .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "least_id"))
     groups = least.groupBy("component").agg(F.min("least_id").alias("component_id"))
