@@ -15,6 +15,11 @@ from newsbeat.schema import FEED_FIELDS
 FEED_TEXT_DDL = ", ".join(f"{name} STRING" for name in FEED_FIELDS)
 
 
+# A quoted field ends at a quote before a tab or the line's end; backslashes are ordinary text.
+CSV_OPTIONS = {"sep": "\t", "mode": "PERMISSIVE", "escape": "\0",
+               "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE"}
+
+
 def split_fields(line: Column) -> Column:
     """All tab-separated fields of a line, trailing empty fields kept (an empty line has one)."""
     return F.split(line, "\t", -1)
@@ -30,4 +35,4 @@ def csv_fields(line: Column) -> Column:
 
     Missing and empty fields are null; fields past the 27th are ignored.
     """
-    return F.from_csv(line, F.lit(FEED_TEXT_DDL), {"sep": "\t", "quote": '"', "mode": "PERMISSIVE"})
+    return F.from_csv(line, F.lit(FEED_TEXT_DDL), {**CSV_OPTIONS, "quote": '"'})

@@ -18,7 +18,8 @@ def _parts(stamp: Column) -> list[Column]:
 
 
 def _is_stamp_text(stamp: Column) -> Column:
-    return (F.length(stamp) == 14) & stamp.rlike("^[0-9]+$")
+    # Spark's timestamp functions accept second 60 as the next minute.
+    return stamp.rlike(r"^[0-9]{12}[0-5][0-9]\z")
 
 
 def stamp_time(stamp: Column) -> Column:

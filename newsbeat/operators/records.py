@@ -86,4 +86,4 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 def integer_or_null(text: Column) -> Column:
     """Text as a 32-bit integer when it is one (optional sign, digits), else null."""
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -8,7 +8,7 @@ A line is checked in this order under the plain reading (tab split, quotes as te
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
@@ -101,6 +101,11 @@ def late_records(spark: SparkSession, tables: str, minutes: int = 60) -> DataFra
             .withColumn("lag_minutes", F.floor(lag / F.lit(60_000_000)).cast("long")))
 
 
+def _stripped(text: Column) -> Column:
+    """Text without outer white space of any kind."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def unknown_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Sources of records missing from the source dimension, and whether a loose match exists.
 
@@ -108,12 +113,12 @@ def unknown_sources(spark: SparkSession, tables: str) -> DataFrame:
     source before the lookups.
     """
     dim = news_sources(spark, tables).select("source_name")
-    loose = dim.select(F.lower(F.trim("source_name")).alias("_key")).distinct()
+    loose = dim.select(F.lower(_stripped(F.col("source_name"))).alias("_key")).distinct()
     counts = count_by(_record_lines(spark, tables).select(
         field(F.col("fields"), S.SOURCE).alias("source_name")), ["source_name"], "n_records")
     unknown = counts.join(F.broadcast(dim), "source_name", "left_anti")
     return (unknown.join(F.broadcast(loose.withColumn("loose_match", F.lit(True))),
-                         F.lower(F.trim(F.col("source_name"))) == F.col("_key"), "left")
+                         F.lower(_stripped(F.col("source_name"))) == F.col("_key"), "left")
             .select("source_name", "n_records",
                     F.coalesce("loose_match", F.lit(False)).alias("loose_match")))
 

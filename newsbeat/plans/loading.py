@@ -2,15 +2,13 @@
 counts, manifest validation, path-pattern counts and loader state.
 
 Writers here are idempotent: rerunning a step over the same input replaces what it wrote before
-and never duplicates rows. Each writer takes its output locations as arguments; intermediate
-results are checkpointed to the shared `spark.checkpoint.dir` before a table is rewritten from
-its own contents.
+and never duplicates rows. Each writer takes its output locations as arguments and writes only
+partitions of the feed files it loads.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
@@ -23,6 +21,7 @@ from newsbeat.plans.article_job import feed_records, topics_of_records
 from newsbeat.plans.feed_quality import checked_lines
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE
 from newsbeat.session import checkpoint_root
+from newsbeat.sinks.stored import replace_partitions, stored_table
 from newsbeat.sources.feed_table import feed_files, feed_lines, load_log, select_files
 
 
@@ -48,46 +47,30 @@ def ingest_feed_records(spark: SparkSession, tables: str) -> DataFrame:
     return typed_records_of(select_files(feed_lines(spark, tables), ARTICLE_FILES))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _write_by_file(rows: DataFrame, path: str, *within: str) -> None:
+    """Write rows into one partition for each feed file (`source_file`), below those of `within`.
 
-
-def _replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(path)
-
-
-def _merge_by_file(spark: SparkSession, new_rows: DataFrame, path: str,
-                   partition_col: str) -> None:
-    """Rewrite the partitions `new_rows` touch: earlier rows of other files are kept, earlier
-    rows of the same files are replaced."""
-    old = _read_or_none(spark, path)
-    if old is not None:
-        touched = new_rows.select(partition_col).distinct()
-        files = new_rows.select("file_path").distinct()
-        kept = (old.join(touched, partition_col, "left_semi")
-                .join(files, "file_path", "left_anti").select(*new_rows.columns))
-        checkpoint_root(spark)
-        new_rows = new_rows.unionByName(kept).checkpoint(eager=True)
-    _replace_partitions(new_rows, path, partition_col)
+    Loading a file again replaces what it wrote to these partitions; rows of other files are never
+    rewritten, so a run that stops halfway loses nothing that was stored before.
+    """
+    rows = rows.withColumn("source_file", F.col("file_path")).repartition("source_file")
+    replace_partitions(rows, path, *within, "source_file")
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, records_path: str,
                quarantine_path: str) -> None:
-    """Write typed records (partitioned by day) and rejected lines (by batch day).
+    """Write typed records and rejected lines, each partitioned by feed file.
 
     `lines` is any set of feed lines (file_path, line_no, line), e.g. the newest batch. Rerunning
-    over the same files replaces their rows; rows of other files in the touched partitions stay.
+    over the same files replaces their rows. Each line is either a record or rejected, for having
+    too few fields or no valid stamp; a record with an odd collection code stays a record.
     """
     lines = select_files(lines, ARTICLE_FILES)
-    _merge_by_file(spark, typed_records_of(lines), records_path, "day")
-    rejected = (checked_lines(lines).where(F.col("reason") != "ok")
+    _write_by_file(typed_records_of(lines), records_path)
+    rejected = (checked_lines(lines).where(F.col("reason").isin("too_few_fields", "bad_date"))
                 .withColumn("batch_day", batch_day_of_path(F.col("file_path")))
                 .select("file_path", "line_no", "reason", "batch_day"))
-    _merge_by_file(spark, rejected, quarantine_path, "batch_day")
+    _write_by_file(rejected, quarantine_path)
 
 
 # --- Upserts -------------------------------------------------------------------------------
@@ -122,23 +105,17 @@ def run_upsert(spark: SparkSession, batch_lines: DataFrame, deliveries_path: str
                records_path: str, n_buckets: int = 64) -> None:
     """Merge a batch of feed lines into the keyed record table at `records_path`.
 
-    Both tables are partitioned by a hash bucket of the record id, so a batch rewrites only the
-    buckets it touches. The deliveries table keeps one row per (file_path, line_no); the record
-    table is recomputed from it per touched bucket, so rerunning a merged batch changes nothing
-    and a run stopped between the two writes is repaired by the next.
+    The deliveries table keeps every delivered record line, in partitions of its feed file, and is
+    never rewritten beyond the files of the batch. The record table is derived from it: the hash
+    buckets of record ids that the batch touches are computed anew, so a rerun repairs a run that
+    stopped at any point and a batch merged twice changes nothing.
     """
     new = deliveries_of(batch_lines, n_buckets)
-    old = _read_or_none(spark, deliveries_path)
-    if old is not None:
-        touched = new.select("bucket").distinct()
-        kept = (old.join(touched, "bucket", "left_semi")
-                .join(new.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
-                .select(*new.columns))
-        checkpoint_root(spark)
-        new = new.unionByName(kept).checkpoint(eager=True)
-    _replace_partitions(new, deliveries_path, "bucket")
-    records = current_records(new).join(new.select("record_id", "bucket").distinct(), "record_id")
-    _replace_partitions(records, records_path, "bucket")
+    _write_by_file(new, deliveries_path)
+    touched = new.select("bucket").distinct()
+    stored = spark.read.parquet(deliveries_path).join(F.broadcast(touched), "bucket", "left_semi")
+    records = current_records(stored).withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(n_buckets)).cast("int"))
+    replace_partitions(records, records_path, "bucket")
 
 
 # --- Restartable incremental counts ---------------------------------------------------------
@@ -175,13 +152,13 @@ def run_incremental_counts(spark: SparkSession, tables: str, counts_path: str,
 
     A file is finished when the earlier loader's log or this job's own log (`log_path`) marks it
     done. The set of files to process is fixed first (checkpointed), so files arriving meanwhile
-    wait for the next run. Counts are stored per file inside date partitions, so reprocessing a
+    wait for the next run. Counts are stored in a partition for each file, so reprocessing a
     file after a stop replaces its contribution instead of adding it twice; files are logged only
     after their counts are committed. Returns the number of files processed.
     """
     checkpoint_root(spark)
     earlier = finished_files(load_log(spark, tables))
-    own = _read_or_none(spark, log_path)
+    own = stored_table(spark, log_path)
     done = earlier if own is None else earlier.unionByName(finished_files(own)).distinct()
     lines = feed_lines(spark, tables)
     pending = (select_files(lines, ARTICLE_FILES).select("file_path").distinct()
@@ -189,8 +166,7 @@ def run_incremental_counts(spark: SparkSession, tables: str, counts_path: str,
     n_files = pending.count()
     if n_files == 0:
         return 0
-    _merge_by_file(spark, file_topic_counts(lines.join(pending, "file_path", "left_semi")),
-                   counts_path, "date")
+    _write_by_file(file_topic_counts(lines.join(pending, "file_path", "left_semi")), counts_path)
     (pending.select("file_path", F.lit(run_id).cast("long").alias("run_id"),
                     F.lit("done").alias("status"), F.current_timestamp().alias("logged_at"))
      .write.mode("append").parquet(log_path))

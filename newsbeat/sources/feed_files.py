@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from newsbeat.functions.fields import CSV_OPTIONS
 from newsbeat.schema import FEED_TEXT_SCHEMA
 
 
@@ -16,7 +17,7 @@ def read_typed_feed_files(spark: SparkSession, path_glob: str, quote: str = '"')
     `file_path`.
     """
     return (spark.read.schema(FEED_TEXT_SCHEMA)
-            .options(sep="\t", quote=quote, header="false", mode="PERMISSIVE")
+            .options(quote=quote, header="false", **CSV_OPTIONS)
             .csv(path_glob)
             .withColumn("file_path", F.col("_metadata.file_path")))
 

@@ -21,7 +21,9 @@ def test_ingest_rerun_replaces_instead_of_duplicating(spark, scratch):
     want = loading.ingest_feed_records(spark, tables)
     got = spark.read.parquet(rec).select(*want.columns)
     assert_same_rows(got.collect(), want.collect())
-    assert spark.read.parquet(quar).count() > 0
+    rejected = spark.read.parquet(quar)
+    assert rejected.count() > 0
+    assert rejected.join(spark.read.parquet(rec), ["file_path", "line_no"]).isEmpty()
 
 
 def test_upsert_batch_by_batch_equals_one_merge_and_reruns_change_nothing(spark, scratch):

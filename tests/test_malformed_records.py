@@ -20,8 +20,13 @@ CASES = [
     ("hour 24", line(stamp="20150218240000", names="A,1"), False, False),
     ("trailing Z", line(stamp="20150218230000Z", names="A,1"), False, False),
     ("13 digits", line(stamp="2015021823000", names="A,1"), False, False),
+    ("second 60", line(stamp="20150218235960", names="A,1"), False, False),
+    ("13 digits and a carriage return", line(stamp="2015021823000\r", names="A,1"), False, False),
     ("bad integer", line(collection="x", names="A,1"), True, True),
     ("unclosed quote", line(quotations='"open', names="A,1"), False, True),
+    ("text after an inner quote", line(quotations='"he said" yes"', names="A,1"), True, True),
+    ("quote closed in a later field", line(quotations='"he said" yes', names="A,1", translation='x"'), False, True),
+    ("backslash before the closing quote", line(quotations='"path\\"', names="A,1"), True, True),
 ]
 
 

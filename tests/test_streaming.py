@@ -53,7 +53,7 @@ def test_mention_counts_and_batch_tops(spark, scratch):
                                   files_per_trigger=2, once=True).awaitTermination()
     tables = write_tables(f"{scratch}/tables", dict(FILES))
     want = mention_job.daily_mention_counts(spark, tables)
-    assert_same_rows(spark.read.parquet(f"{scratch}/counts").select(*want.columns).collect(),
+    assert_same_rows(fs.stored_counts(spark, f"{scratch}/counts").select(*want.columns).collect(),
                      want.collect())
     fs.start_batch_top_mentions(spark, feed, f"{scratch}/c2", f"{scratch}/tops",
                                 once=True).awaitTermination()
@@ -75,6 +75,17 @@ def test_dedup_keeps_first_arrivals_across_restarts(spark, scratch):
                    ("r4", FILES[2][0], 2), ("r5", FILES[3][0], 1)]
 
 
+def test_dedup_keeps_ids_of_old_late_and_equally_timed_files(spark, scratch):
+    # Made-up files, one per micro-batch: two with equal times, then one months older.
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    for i, age in enumerate((0, 0, 10_000_000)):
+        path = f"n0/2015021823450{i}.gkg.csv"
+        _stage(feed, [(path, [line(f"id{i}", "20150218234500", "A,1")])], i)
+        os.utime(f"{feed}/{i:05d}.parquet", (1_700_000_000 - age,) * 2)
+        fs.start_dedup_records(spark, feed, f"{scratch}/ckpt", out, once=True).awaitTermination()
+    assert sorted(r.record_id for r in spark.read.parquet(out).collect()) == ["id0", "id1", "id2"]
+
+
 def test_watermarked_hours_are_emitted_once(spark, scratch):
     feed = f"{scratch}/feed"
     _stage(feed, FILES, 0)
