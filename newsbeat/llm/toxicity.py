@@ -69,16 +69,15 @@ def fit_label_model(votes: np.ndarray, lexical: int, prior: float, rounds: int =
     that lists which fire together don't count twice.
     """
     belief = np.where(votes[:, :lexical].any(axis=1), 0.95, 0.02)
-    weight = np.ones(votes.shape[1])
     for _ in range(rounds):
         rate = lambda p: (votes.T @ p + 0.05) / (p.sum() + 1)
-        model = LabelModel(prior, rate(belief), rate(1 - belief), weight)
-        spread = votes - np.outer(belief, model.toxic) - np.outer(1 - belief, model.clean)
-        scale = np.sqrt((spread**2).mean(axis=0)) + 1e-6
-        shared = np.clip((spread.T @ spread) / len(votes) / np.outer(scale, scale), 0, 1)
-        np.fill_diagonal(shared, 1)
-        model.weight = weight = 1 / shared.sum(axis=1)
+        model = LabelModel(prior, rate(belief), rate(1 - belief), np.ones(votes.shape[1]))
         belief = model.posterior(votes)
+    spread = votes - np.outer(belief, model.toxic) - np.outer(1 - belief, model.clean)
+    scale = np.sqrt((spread**2).mean(axis=0)) + 1e-6
+    shared = np.clip((spread.T @ spread) / len(votes) / np.outer(scale, scale), 0, 1)
+    np.fill_diagonal(shared, 1)
+    model.weight = 1 / shared.sum(axis=1)
     return model
 
 
