@@ -60,16 +60,6 @@ def article_records(lines: DataFrame) -> DataFrame:
             .withColumn("date", stamp_day(F.col("stamp"))))
 
 
-def record_columns(records: DataFrame) -> DataFrame:
-    """Named columns for the commonly used fields of plain-reading records."""
-    f = F.col("fields")
-    return records.select(
-        "file_path", "line_no", "date", "event_time",
-        field(f, S.RECORD_ID).alias("record_id"),
-        field(f, S.SOURCE).alias("source_name"),
-        field(f, S.ALL_NAMES).alias("all_names"))
-
-
 def typed_records(lines: DataFrame) -> DataFrame:
     """Lines under the CSV reading: one row per non-empty line, all 27 fields as text.
 

@@ -9,37 +9,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newsbeat.operators.graph import (connected_components, cooccurrence_counts,
+from newsbeat.operators.graph import (checkpointed, connected_components, cooccurrence_counts,
                                       label_propagation, pagerank)
-from newsbeat.plans.article_job import feed_records, record_topic_rows
+from newsbeat.plans.article_job import feed_records, topics_of_records
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE
-from newsbeat.session import checkpoint_root
 from newsbeat.sources.feed_table import feed_lines
 
-RECORD = ["file_path", "line_no"]
+RECORD = ["record"]
 
 
-def _record_topics(spark: SparkSession, tables: str) -> DataFrame:
-    """Record-name rows (file_path, line_no, date, topic), materialised once.
+def numbered_record_topics(spark: SparkSession, tables: str) -> DataFrame:
+    """Record-name rows (record, date, topic), materialised once; `record` is any unique number.
 
     The pair jobs read these rows two or three times (name counts for pruning, the pruned rows,
-    per-name totals); checkpointing them to the shared folder parses each feed line once.
+    per-name totals); checkpointing them to the shared folder parses each feed line once and fixes
+    the numbers.
     """
-    rows = record_topic_rows(feed_lines(spark, tables)).select(*RECORD, "date", "topic")
-    checkpoint_root(spark)
-    return rows.checkpoint(eager=True)
+    records = feed_records(feed_lines(spark, tables)).withColumn("record", F.monotonically_increasing_id())
+    return checkpointed(topics_of_records(records, [*RECORD, "date"]))
 
 
 def topic_cooccurrence(spark: SparkSession, tables: str, min_count: int = 2) -> DataFrame:
     """Per day, pairs of names held together by at least `min_count` records."""
-    rows = _record_topics(spark, tables)
+    rows = numbered_record_topics(spark, tables)
     return cooccurrence_counts(rows, RECORD, ["date"], min_count).select(
         "date", "topic_a", "topic_b", "count")
 
 
 def topic_graph_edges(spark: SparkSession, tables: str, min_weight: int = 3) -> DataFrame:
     """Undirected edges over the whole span: topic_a < topic_b, weight = records holding both."""
-    rows = _record_topics(spark, tables)
+    rows = numbered_record_topics(spark, tables)
     return cooccurrence_counts(rows, RECORD, [], min_weight).withColumnRenamed("count", "weight")
 
 
@@ -67,13 +66,6 @@ FROM rec_topics a JOIN rec_topics b
   ON a.file_path = b.file_path AND a.line_no = b.line_no AND a.topic < b.topic
 GROUP BY ALL HAVING count(*) >= 2"""
 
-GRAPH_EDGES_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, edges AS (
-  SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS weight
-  FROM rec_topics a JOIN rec_topics b
-    ON a.file_path = b.file_path AND a.line_no = b.line_no AND a.topic < b.topic
-  GROUP BY ALL HAVING count(*) >= 3
-)"""
-
 TOPIC_CONNECTED_COMPONENTS_SQL = ("WITH RECURSIVE " + ARTICLE_RECORDS_CTE + """, edges AS (
   SELECT a.topic AS topic_a, b.topic AS topic_b
   FROM rec_topics a JOIN rec_topics b
@@ -97,7 +89,7 @@ def topic_cooccurrence_lift(spark: SparkSession, tables: str, min_count: int = 2
     Pairs of two very common names score near 1; real story links score far above.
     """
     lines = feed_lines(spark, tables)
-    rows = _record_topics(spark, tables)
+    rows = numbered_record_topics(spark, tables)
     pairs = cooccurrence_counts(rows, RECORD, ["date"], min_count)
     singles = rows.groupBy("date", "topic").agg(F.count(F.lit(1)).alias("n"))
     days = feed_records(lines).groupBy("date").agg(F.count(F.lit(1)).alias("n_day"))

@@ -16,10 +16,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from newsbeat.operators.graph import cooccurrence_counts
+from newsbeat.operators.graph import checkpointed, cooccurrence_counts
 from newsbeat.operators.ranking import global_positions, top_names
-from newsbeat.plans.article_job import article_counts, record_topic_rows
-from newsbeat.session import checkpoint_root
+from newsbeat.plans.article_job import article_counts
+from newsbeat.plans.graphs import RECORD, numbered_record_topics
 from newsbeat.sources.feed_table import feed_lines
 
 
@@ -46,7 +46,7 @@ def topic_kmeans_clusters(spark: SparkSession, tables: str, k: int = 8,
 
     Columns: topic, cluster, n_records, peak_date (the day holding most of its records).
     """
-    counts = article_counts(feed_lines(spark, tables))
+    counts = checkpointed(article_counts(feed_lines(spark, tables)))
     profiles = daily_profiles(counts).withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
     peak = (counts.groupBy("topic")
@@ -81,7 +81,7 @@ def topic_trend_forecast(spark: SparkSession, tables: str, leading: int = 10) ->
     The model learns from every (name, day) before the last day. Columns: topic, last_date,
     last_count, forecast_date, predicted_count.
     """
-    counts = article_counts(feed_lines(spark, tables))
+    counts = checkpointed(article_counts(feed_lines(spark, tables)))
     feats = VectorAssembler(inputCols=["c0", "c1", "c2", "c7"], outputCol="features").transform(
         forecast_features(counts))
     last = counts.agg(F.max("date").alias("d"))
@@ -104,9 +104,7 @@ def name_embeddings(spark: SparkSession, tables: str, dim: int = 16, iterations:
     alternating least squares; names close in the vector space appear in the same records.
     Columns: topic, vector (array<double>).
     """
-    checkpoint_root(spark)
-    rows = record_topic_rows(feed_lines(spark, tables))
-    pairs = cooccurrence_counts(rows, ["file_path", "line_no"], [], 1)
+    pairs = checkpointed(cooccurrence_counts(numbered_record_topics(spark, tables), RECORD, [], 1))
     names = pairs.select(F.col("topic_a").alias("topic")).union(
         pairs.select(F.col("topic_b").alias("topic"))).distinct()
     ids = global_positions(names, [F.asc("topic")], "id").withColumn("id", F.col("id").cast("int"))

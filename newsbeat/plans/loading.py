@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
+from newsbeat.functions.names import record_names
 from newsbeat.functions.paths import (ARTICLE_FILES, MENTION_FILES, batch_day_of_path,
                                       batch_time_of_path, matches_glob)
 from newsbeat.operators.counting import count_by
 from newsbeat.operators.ranking import global_positions
-from newsbeat.operators.records import integer_or_null, split_lines
-from newsbeat.plans.article_job import feed_records, topics_of_records
+from newsbeat.operators.records import integer_or_null, parse_once, split_lines
+from newsbeat.plans.article_job import feed_records
 from newsbeat.plans.feed_quality import checked_lines
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE
 from newsbeat.session import checkpoint_root
@@ -125,19 +126,22 @@ def finished_files(log: DataFrame) -> DataFrame:
     return log.where(F.col("status") == "done").select("file_path").distinct()
 
 
-def file_topic_counts(lines: DataFrame) -> DataFrame:
-    """file_path, date, topic, count: each file's contribution to the daily record counts."""
-    rows = topics_of_records(feed_records(select_files(lines, ARTICLE_FILES)),
-                             ["file_path", "date"])
-    return count_by(rows, ["file_path", "date", "topic"])
+def topics_of_files(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """file_path, date, topic of the records whose file is in `files` (left_semi) or not (left_anti).
+
+    Lines are parsed first, so that a join too big to broadcast shuffles only each record's path,
+    day and names.
+    """
+    records = feed_records(lines)
+    parsed = F.struct("file_path", "date", record_names(field(F.col("fields"), S.ALL_NAMES)).alias("names"))
+    return (parse_once(records, parsed, "r").select("r.*").join(files, "file_path", how)
+            .select("file_path", "date", F.explode("names").alias("topic")))
 
 
 def incremental_article_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Daily record counts per name over only the files the earlier loader did not finish."""
-    pending = feed_lines(spark, tables).join(finished_files(load_log(spark, tables)),
-                                             "file_path", "left_anti")
-    return count_by(topics_of_records(feed_records(select_files(pending, ARTICLE_FILES)),
-                                      ["date"]), ["date", "topic"])
+    done = finished_files(load_log(spark, tables))
+    return count_by(topics_of_files(feed_lines(spark, tables), done, "left_anti"), ["date", "topic"])
 
 
 def stored_daily_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -166,7 +170,8 @@ def run_incremental_counts(spark: SparkSession, tables: str, counts_path: str,
     n_files = pending.count()
     if n_files == 0:
         return 0
-    _write_by_file(file_topic_counts(lines.join(pending, "file_path", "left_semi")), counts_path)
+    counts = count_by(topics_of_files(lines, pending, "left_semi"), ["file_path", "date", "topic"])
+    _write_by_file(counts, counts_path)
     (pending.select("file_path", F.lit(run_id).cast("long").alias("run_id"),
                     F.lit("done").alias("status"), F.current_timestamp().alias("logged_at"))
      .write.mode("append").parquet(log_path))

@@ -1,9 +1,9 @@
 """Approximate answers in bounded memory, and reproducible samples.
 
-* Distinct names per day and distinct sources per (day, name): HyperLogLog++ sketches
-  (`approx_count_distinct`), merged across tasks, independent of order and partitioning.
-* A day's top names by records: mergeable Misra-Gries summaries (see
-  `operators.heavy_hitters`), never holding more than a fixed number of counters per day.
+* Distinct names per day: HyperLogLog++ (`approx_count_distinct`). Distinct sources per day and
+  name: HyperLogLog sketches that stay small for few values (`hll_sketch_agg`).
+* A day's top names by records: frequent-item sketches (`approx_top_k`), never holding more than a
+  fixed number of counters per day.
 * Percentiles of per-name record counts: Greenwald-Khanna style `percentile_approx`.
 * A per-day sample whose choice of record depends only on a seed and the record's position.
 """
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
-from newsbeat.operators.heavy_hitters import misra_gries
-from newsbeat.operators.ranking import top_names
 from newsbeat.plans.article_job import article_counts, feed_records, topics_of_records
 from newsbeat.sources.feed_table import feed_lines
 
@@ -29,17 +27,16 @@ def approx_distinct_topics_per_day(spark: SparkSession, tables: str,
 
 
 def approx_daily_top_articles(spark: SparkSession, tables: str, k: int = 10,
-                              capacity: int = 10000) -> DataFrame:
-    """Estimated top-k names per day by records, from Misra-Gries summaries of `capacity`.
+                              tracked: int = 100_000) -> DataFrame:
+    """Estimated top-k names per day by records, from sketches that track `tracked` names.
 
-    Estimates never exceed the true count and fall short by at most M/(capacity+1) for M
-    record-name rows of the day. With the default capacity that stays within 1% of the day's
-    records as long as records hold 100 distinct names or fewer on average.
+    For M record-name rows of a day, an estimate is off by at most about 3.5 M / `tracked`: within
+    1% of the day's records as long as records hold 280 distinct names or fewer on average.
     """
     rows = topics_of_records(feed_records(feed_lines(spark, tables)), ["date"])
-    summary = misra_gries(rows, "date", "topic", capacity).withColumnRenamed("counter", "count")
-    return top_names(summary, ["date"], k).select(
-        "date", "topic", F.col("count").cast("double").alias("est_count"))
+    top = rows.groupBy("date").agg(F.expr(f"approx_top_k(topic, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select("date", F.inline("top").alias("topic", "n")).select(
+        "date", "topic", F.col("n").cast("double").alias("est_count"))
 
 
 def approx_topic_count_percentiles(spark: SparkSession, tables: str,
@@ -52,13 +49,13 @@ def approx_topic_count_percentiles(spark: SparkSession, tables: str,
         F.col("q")[1].cast("long").alias("p90"), F.col("q")[2].cast("long").alias("p99"))
 
 
-def approx_topic_source_reach(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sources per day and name (HyperLogLog++)."""
+def approx_topic_source_reach(spark: SparkSession, tables: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct sources per day and name, with a relative s.d. of 1.04 / 2^(lg_k / 2)."""
     recs = feed_records(feed_lines(spark, tables)).withColumn(
         "source", field(F.col("fields"), S.SOURCE))
     rows = topics_of_records(recs, ["date", "source"])
     return rows.groupBy("date", "topic").agg(
-        F.approx_count_distinct("source", rsd).cast("double").alias("n_sources_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("source", lg_k)).cast("double").alias("n_sources_est"))
 
 
 def keep_fraction(seed: int, fraction: float, *keys) -> "F.Column":

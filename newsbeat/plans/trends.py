@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
-from newsbeat.functions.names import mention_names
+from newsbeat.functions.names import mention_names, record_names
 from newsbeat.functions.paths import batch_time_of_path
 from newsbeat.functions.stamps import stamp_hour
 from newsbeat.operators.counting import count_by
+from newsbeat.operators.graph import checkpointed
 from newsbeat.operators.ranking import top_names
 from newsbeat.plans.article_job import article_counts, feed_records, topics_of_records
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE
@@ -107,26 +108,34 @@ def weekly_top_topics(spark: SparkSession, tables: str, k: int = TOP_K) -> DataF
 
 
 def topic_share_of_day(spark: SparkSession, tables: str) -> DataFrame:
-    """Share of each day's records that hold each name."""
-    lines = feed_lines(spark, tables)
-    day_records = count_by(feed_records(lines), ["date"], "day_records")
+    """Share of each day's records that hold each name.
+
+    One pass counts both: each record gives a row for each name and one without a name. The counts
+    are materialised, since they are read twice.
+    """
+    names = F.concat(record_names(_names()), F.array(F.lit(None).cast("string")))
+    rows = feed_records(feed_lines(spark, tables)).select("date", F.explode(names).alias("topic"))
+    counts = checkpointed(count_by(rows, ["date", "topic"]))
+    days = counts.where(F.col("topic").isNull()).select("date", F.col("count").alias("day_records"))
     # One row per day: small whatever the feed's size.
-    return (article_counts(lines).join(F.broadcast(day_records), "date")
+    return (counts.where(F.col("topic").isNotNull()).join(F.broadcast(days), "date")
             .withColumn("share", F.col("count") / F.col("day_records")))
 
 
 def daily_distinct_topics(spark: SparkSession, tables: str) -> DataFrame:
-    """Per day: records, non-empty name mentions and distinct names."""
-    lines = feed_lines(spark, tables)
-    recs = feed_records(lines).select(
-        "date", F.size(F.filter(mention_names(_names()), lambda n: n != "")).alias("m"))
-    per_day = recs.groupBy("date").agg(F.count(F.lit(1)).alias("n_records"),
-                                       F.sum(F.coalesce(F.col("m"), F.lit(0))).cast("long")
-                                       .alias("n_mentions"))
-    topics = count_by(article_counts(lines), ["date"], "n_topics")
-    return (per_day.join(topics, "date", "left")
-            .select("date", "n_records", "n_mentions",
-                    F.coalesce("n_topics", F.lit(0)).cast("long").alias("n_topics")))
+    """Per day: records, non-empty name mentions and distinct names.
+
+    Each record gives a row for each mention, or one row without a name; its first row counts it.
+    """
+    names = F.filter(mention_names(_names()), lambda n: n != "")
+    rows = feed_records(feed_lines(spark, tables)).select(
+        "date", F.posexplode_outer(names).alias("pos", "topic"))
+    first = (F.coalesce("pos", F.lit(0)) == 0).cast("long")
+    per_topic = rows.groupBy("date", "topic").agg(F.count("topic").alias("mentions"),
+                                                  F.sum(first).alias("records"))
+    return per_topic.groupBy("date").agg(F.sum("records").alias("n_records"),
+                                         F.sum("mentions").alias("n_mentions"),
+                                         F.count("topic").alias("n_topics"))
 
 
 # Reference SQL (DuckDB over the feed tables as views) for the jobs above.

@@ -33,12 +33,6 @@ MIN_RECORD_FIELDS = ALL_NAMES + 1
 # blanks the rest of a record.
 FEED_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in FEED_FIELDS])
 
-# The typed schema of the feed, as a consumer of the fixed 27-field layout sees it.
-FEED_TYPED_SCHEMA = T.StructType(
-    [T.StructField(n, T.DateType() if n == "DATE" else
-                   T.IntegerType() if n == "SourceCollectionIdentifier" else T.StringType(), True)
-     for n in FEED_FIELDS])
-
 # The feed table: one row per line of a feed file.
 FEED_LINES_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), False),

@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from newsbeat.operators.graph import (connected_components, cooccurrence_counts,
-                                      label_propagation, pagerank)
+from newsbeat.operators.graph import (along_links, connected_components, cooccurrence_counts,
+                                      frequent_rows, graph_tables, label_propagation, pagerank)
 from newsbeat.plans import graphs
 from tests.conftest import data_dir
 
@@ -82,6 +83,63 @@ def test_label_propagation_splits_two_cliques(spark):
     assert got["a"] != got["z"]
 
 
+def test_label_propagation_tells_which_nodes_settled(spark):
+    # Two linked nodes swap labels for ever; a triangle settles.
+    swap = label_propagation(_edges(spark, [("a", "b", 1)]), 5).collect()
+    assert [r.settled for r in swap] == [False, False]
+    rows = [("x", "y", 1), ("x", "z", 1), ("y", "z", 1)]
+    assert all(r.settled for r in label_propagation(_edges(spark, rows)).collect())
+
+
+def test_graphs_without_edges_give_no_rows(spark):
+    for job in (pagerank, connected_components, label_propagation):
+        assert job(_edges(spark, [])).count() == 0
+
+
+def _final_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def settings(spark):
+    changed = {}
+
+    def change(**values):
+        for key, value in values.items():
+            key = "spark.sql." + key.replace("_", ".")
+            changed.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in changed.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_a_hot_name_is_split_over_tasks(spark, settings):
+    settings(autoBroadcastJoinThreshold="-1", adaptive_advisoryPartitionSizeInBytes="16k",
+             adaptive_skewJoin_skewedPartitionThresholdInBytes="16k",
+             adaptive_skewJoin_skewedPartitionFactor="1.5")
+    rows = spark.range(0, 200_000, 1, 16).select(
+        "id", F.when(F.col("id") % 3 > 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 999)).alias("topic"))
+    kept = frequent_rows(rows, ["topic"], 2)
+    assert len(kept.collect()) == 200_000
+    # collect() plans a copy, so the frame's own plan is run through its row count.
+    kept._jdf.queryExecution().executedPlan().executeCollect()
+    assert "skew=true" in _final_plan(kept)
+
+
+def test_rounds_do_not_shuffle_the_edges(spark, settings):
+    rows = [("hub", f"n{i:02d}", 1) for i in range(40)] + [("n00", "n01", 1)]
+    nodes, links = graph_tables(_edges(spark, rows), part_edges=10)
+    assert {r.node: r.parts for r in nodes.collect()}["hub"] == 4
+    settings(autoBroadcastJoinThreshold="-1", adaptive_enabled="false")
+    sent = along_links(links, nodes.select("node", "parts", F.col("node").alias("label")))
+    plan = _final_plan(sent)
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" in plan
+    assert sorted((r.label, r.dst) for r in sent.collect()) == sorted(
+        pair for a, b, _ in rows for pair in ((a, b), (b, a)))
+
+
 def test_graph_jobs_cover_the_same_nodes(spark):
     tables = data_dir("sf0.01")
     pr = graphs.topic_graph_pagerank(spark, tables).select("topic")

@@ -66,3 +66,24 @@ def test_no_job_pairs_rows_without_keys(spark):
                 assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_the_feed_is_parsed_once(spark):
+    from newsbeat.plans import loading
+    tables = data_dir("sf0.01")
+    for df in (trends.topic_share_of_day(spark, tables), trends.daily_distinct_topics(spark, tables),
+               loading.incremental_article_counts(spark, tables)):
+        assert _plan(df).count("line:string") <= 1
+
+
+def test_a_large_load_log_does_not_shuffle_whole_lines(spark):
+    from newsbeat.plans import loading
+    keep = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(loading.incremental_article_counts(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", keep)
+    join = plan.index("LeftAnti")
+    shuffle = plan.index("Exchange hashpartitioning(file_path", join)
+    assert shuffle < plan.index("split(line", join)

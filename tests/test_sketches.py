@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from newsbeat.plans import article_job, sketches
 from newsbeat.plans.article_job import feed_records
 from newsbeat.sources.feed_table import feed_lines
 from tests.conftest import data_dir
+from tests.feedrows import line, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -94,23 +96,16 @@ def test_sample_is_reproducible_whatever_the_partitioning(spark):
         assert abs(kept[d] - 0.01 * n) <= 3 * (0.01 * n) ** 0.5 + 1
 
 
-def test_misra_gries_guarantee_on_skewed_keys(spark):
-    import random
-    from newsbeat.operators.heavy_hitters import misra_gries
+def test_few_tracked_names_keep_the_bound_on_skewed_names(spark, scratch):
     rnd = random.Random(11)
-    # Made-up keys: one key holds a third of the rows, the rest follow a long tail.
-    rows = [("g", "hot" if rnd.random() < 1 / 3 else f"k{int(rnd.paretovariate(1.1))}")
-            for _ in range(20000)]
-    df = spark.createDataFrame(rows, "g string, key string").repartition(6)
-    cap = 50
-    got = {r.key: r.counter for r in misra_gries(df, "g", "key", cap).collect()}
-    exact = defaultdict(int)
-    for _, key in rows:
-        exact[key] += 1
-    bound = len(rows) / (cap + 1)
-    assert len(got) <= cap
-    for key, est in got.items():
-        assert exact[key] - bound <= est <= exact[key]
-    for key, c in exact.items():
-        if c > bound:
-            assert key in got
+    # Made-up records: one name is in a third of them, the rest follow a long tail.
+    names = ["hot" if rnd.random() < 1 / 3 else f"k{int(rnd.paretovariate(1.1))}" for _ in range(20000)]
+    lines = [line(f"r{i}", "20240304000000", f"{name},1") for i, name in enumerate(names)]
+    tables = write_tables(scratch, {"n0/20240304000000.gkg.csv": lines})
+    exact, tracked = Counter(names), 200
+    bound = 3.5 * len(names) / tracked
+    got = {r.topic: r.est_count for r in sketches.approx_daily_top_articles(spark, tables, tracked=tracked).collect()}
+    assert len(got) == 10
+    assert all(abs(est - exact[name]) <= bound for name, est in got.items())
+    tenth = sorted(exact.values(), reverse=True)[9]
+    assert all(name in got for name, n in exact.items() if n > tenth + 2 * bound)
