@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m newsbeat <job> <tables_dir> [--out PATH] [--show N]
+    python -m newsbeat <job> <input> [--out PATH] [--set NAME=VALUE ...] [--show N]
 
-`<job>` is a function of a job module taking (spark, tables_dir), e.g. `daily_top_articles` or
-`trends.topic_rolling_7day`. Without `--out` the first rows are printed; with it the result is
-written as Parquet. `python -m newsbeat --list` names the jobs.
+`<job>` is a function of a job module, e.g. `daily_top_articles` or `trends.topic_rolling_7day`;
+`<input>` is the folder of the feed tables, or for jobs over raw feed files a path pattern. Without
+`--out` the first rows are printed; with it the result is written as Parquet. `run_mention_job` and
+`run_article_job` write their JSON reports to `--out` instead. `--set` gives a job's other
+parameters, e.g. `--set k=5 --set strict=true`. `python -m newsbeat --list` names the jobs.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from newsbeat.plans import (article_job, coverage, entities, feed_quality, graphs, learning,
                             loading, mention_job, sketches, trends)
 from newsbeat.session import build_session
@@ -26,30 +30,57 @@ def jobs() -> dict:
         short = module.__name__.rsplit(".", 1)[-1]
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables"]:
+            if (fn.__module__ == module.__name__ and params[:1] == ["spark"]
+                    and params[1:2] in (["tables"], ["feed_glob"])):
                 found[f"{short}.{name}"] = fn
                 found.setdefault(name, fn)
     return found
 
 
-def main() -> None:
+def job_arguments(job, settings: dict[str, str]) -> dict:
+    """The job's parameters after its input, read from text; fails on unknown or missing ones."""
+    params = dict(list(inspect.signature(job, eval_str=True).parameters.items())[2:])
+    if unknown := settings.keys() - params.keys():
+        raise ValueError(f"Unknown parameters: {', '.join(sorted(unknown))}")
+    if missing := [n for n, p in params.items() if p.default is p.empty and n not in settings]:
+        raise ValueError(f"Missing parameters: {', '.join(missing)}")
+    return {name: text.lower() == "true" if params[name].annotation is bool else params[name].annotation(text)
+            for name, text in settings.items()}
+
+
+def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="newsbeat")
     parser.add_argument("job", nargs="?")
-    parser.add_argument("tables", nargs="?")
+    parser.add_argument("input", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
-    args = parser.parse_args()
+    args = parser.parse_args(argv)
     table = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(n for n in table if "." in n)))
         return
-    spark = build_session(f"newsbeat {args.job}")
-    df = table[args.job](spark, args.tables)
-    if args.out:
-        df.write.mode("errorifexists").parquet(args.out)
+    if args.job not in table or not args.input:
+        parser.error("name a job of --list and its input")
+    job = table[args.job]
+    settings = dict(s.partition("=")[::2] for s in args.set)
+    writes_report = "output" in inspect.signature(job).parameters
+    if writes_report and args.out:
+        settings["output"] = args.out
+    try:
+        values = job_arguments(job, settings)
+    except ValueError as error:
+        parser.error(str(error))
+    result = job(build_session(f"newsbeat {args.job}"), args.input, **values)
+    if writes_report:
+        return
+    if not isinstance(result, DataFrame):
+        print(result)
+    elif args.out:
+        result.write.mode("errorifexists").parquet(args.out)
     else:
-        df.show(args.show, truncate=False)
+        result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

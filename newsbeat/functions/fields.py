@@ -30,9 +30,10 @@ def field(fields: Column, position: int) -> Column:
     return F.get(fields, position)
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, quote: str = '"') -> Column:
     """The line parsed as one tab-separated CSV record into a struct of the 27 text fields.
 
-    Missing and empty fields are null; fields past the 27th are ignored.
+    Missing and empty fields are null; fields past the 27th are ignored. `quote=''` reads quotes as
+    ordinary text.
     """
-    return F.from_csv(line, F.lit(FEED_TEXT_DDL), {**CSV_OPTIONS, "quote": '"'})
+    return F.from_csv(line, F.lit(FEED_TEXT_DDL), {**CSV_OPTIONS, "quote": quote})

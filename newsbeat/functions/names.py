@@ -27,9 +27,10 @@ def mention_names(packed: Column) -> Column:
     return F.transform(split_entries(packed), entry_name)
 
 
-def record_names(packed: Column) -> Column:
-    """The distinct non-empty names of one record, in first-seen order."""
-    return F.array_distinct(F.filter(mention_names(packed), lambda n: n != ""))
+def record_names(packed: Column, drop_empty: bool = True) -> Column:
+    """The distinct names of one record, in first-seen order; the empty name only on request."""
+    names = mention_names(packed)
+    return F.array_distinct(F.filter(names, lambda n: n != "") if drop_empty else names)
 
 
 def split_values(packed: Column, sep: str = ";") -> Column:

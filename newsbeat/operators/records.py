@@ -46,7 +46,15 @@ def raw_record_fields(lines: DataFrame) -> DataFrame:
         (F.col("n_fields") >= S.MIN_RECORD_FIELDS).alias("enough"))
 
 
-def article_records(lines: DataFrame) -> DataFrame:
+def with_valid_day(records: DataFrame, day: str, stamp: str, strict: bool) -> DataFrame:
+    """The records that have a day; with `strict`, a record without one fails the job instead."""
+    if not strict:
+        return records.where(F.col(day).isNotNull())
+    message = F.concat(F.lit("No valid day in stamp: "), F.coalesce(stamp, F.lit("(none)")))
+    return records.withColumn(day, F.coalesce(F.col(day), F.raise_error(message)))
+
+
+def article_records(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Usable records under the plain reading: at least 24 fields and an exact stamp.
 
     Columns: file_path, line_no, fields, n_fields, stamp, event_time, date. Further fields are
@@ -55,19 +63,19 @@ def article_records(lines: DataFrame) -> DataFrame:
     recs = (split_lines(lines)
             .where(F.col("n_fields") >= S.MIN_RECORD_FIELDS)
             .withColumn("stamp", field(F.col("fields"), S.STAMP))
-            .withColumn("event_time", stamp_time(F.col("stamp"))))
-    return (recs.where(F.col("event_time").isNotNull())
+            .withColumn("event_time", stamp_time(F.col("stamp")))
             .withColumn("date", stamp_day(F.col("stamp"))))
+    return with_valid_day(recs, "date", "stamp", strict)
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
+def typed_records(lines: DataFrame, quote: str = '"') -> DataFrame:
     """Lines under the CSV reading: one row per non-empty line, all 27 fields as text.
 
     Adds `day` (the date of an exact stamp, else null) and `collection_id` (field 2 as an
     integer, else null).
     """
     parsed = parse_once(lines.where(F.col("line") != "").select("file_path", "line_no", "line"),
-                        csv_fields(F.col("line")), "r")
+                        csv_fields(F.col("line"), quote), "r")
     return parsed.select(
         "file_path", "line_no", "r.*",
         stamp_day(F.col("r.DATE")).alias("day"),

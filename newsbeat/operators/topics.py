@@ -19,9 +19,10 @@ def explode_mentions(records: DataFrame, names: Column, keep: list[str],
     return records.select(*cols, F.explode(mention_names(names)).alias("topic"))
 
 
-def explode_record_topics(records: DataFrame, names: Column, keep: list[str]) -> DataFrame:
-    """One row per distinct non-empty name of each record (the unit of record counts).
+def explode_record_topics(records: DataFrame, names: Column, keep: list[str],
+                          drop_empty: bool = True) -> DataFrame:
+    """One row per distinct name of each record (the unit of record counts).
 
     Repeats inside a record collapse before the explode, so no shuffle is needed for them.
     """
-    return records.select(*[F.col(c) for c in keep], F.explode(record_names(names)).alias("topic"))
+    return records.select(*[F.col(c) for c in keep], F.explode(record_names(names, drop_empty)).alias("topic"))

@@ -29,15 +29,16 @@ from newsbeat.sources.feed_table import feed_lines, select_files
 TOP_K = 10
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
+def feed_records(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Usable records of all feed files (plain reading)."""
-    return article_records(select_files(lines, ARTICLE_FILES))
+    return article_records(select_files(lines, ARTICLE_FILES), strict)
 
 
-def topics_of_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def topics_of_records(records: DataFrame, keep: list[str] | None = None,
+                      drop_empty: bool = True) -> DataFrame:
     """One row per record and distinct non-empty name: the unit of record counts."""
     keep = keep or ["file_path", "line_no", "date"]
-    return explode_record_topics(records, field(F.col("fields"), S.ALL_NAMES), keep)
+    return explode_record_topics(records, field(F.col("fields"), S.ALL_NAMES), keep, drop_empty)
 
 
 def record_topic_rows(lines: DataFrame) -> DataFrame:
@@ -126,21 +127,29 @@ def topic_counts_sorted(spark: SparkSession, tables: str) -> DataFrame:
     return ranked.select("position", "date", "topic", "count").orderBy("position")
 
 
-def run_article_job(spark: SparkSession, tables: str, output: str, k: int = TOP_K) -> DataFrame:
-    """Compute the article report from the feed table and write it as one JSON array file."""
-    report = article_report_array(spark, tables, k)
+def _write_article_report(records: DataFrame, output: str, k: int, drop_empty: bool) -> DataFrame:
+    counts = count_by(topics_of_records(records, ["date"], drop_empty), ["date", "topic"])
+    report = json_array_text(article_report(top_articles(counts, k)))
     write_single_text_file(report, output)
     return report
 
 
+def run_article_job(spark: SparkSession, tables: str, output: str, k: int = TOP_K,
+                    drop_empty: bool = True, strict: bool = False) -> DataFrame:
+    """Compute the article report from the feed table and write it as one JSON array file.
+
+    `drop_empty=False` counts the empty name too, and `strict` fails on a record without a valid
+    day.
+    """
+    return _write_article_report(feed_records(feed_lines(spark, tables), strict), output, k, drop_empty)
+
+
 def run_article_job_on_files(spark: SparkSession, feed_glob: str, output: str,
-                             k: int = TOP_K) -> DataFrame:
+                             k: int = TOP_K, drop_empty: bool = True,
+                             strict: bool = False) -> DataFrame:
     """The same job over raw feed files, e.g. `feed_glob='/feeds/*/*.gkg.csv'`."""
-    lines = read_feed_text(spark, feed_glob).withColumn("line_no", F.lit(None).cast("long"))
-    report = json_array_text(article_report(top_articles(
-        count_by(topics_of_records(article_records(lines), ["date"]), ["date", "topic"]), k)))
-    write_single_text_file(report, output)
-    return report
+    lines = read_feed_text(spark, feed_glob)
+    return _write_article_report(article_records(lines, strict), output, k, drop_empty)
 
 
 # Reference SQL (DuckDB over the feed tables as views) for the jobs above.

@@ -11,6 +11,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -30,15 +31,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder where jobs checkpoint, registered as the context's checkpoint folder.
 
     A checkpoint folder already set on the context is kept; otherwise it is taken from
-    `spark.checkpoint.dir`, or if that is unset, a `_checkpoints` folder under the SQL warehouse,
-    which on a cluster lives on shared storage. Iterative jobs cut their lineage there, so a lost executor resumes from
-    the last checkpoint instead of the first iteration.
+    `spark.checkpoint.dir`. In local mode that may be unset, for a `_checkpoints` folder under the
+    SQL warehouse; on a cluster executors might not share that folder, so the job fails. Iterative
+    jobs cut their lineage there, so a lost executor resumes from the last checkpoint instead of the
+    first iteration.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

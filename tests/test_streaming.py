@@ -91,7 +91,6 @@ def test_watermarked_hours_are_emitted_once(spark, scratch):
     _stage(feed, FILES, 0)
     fs.start_hourly_counts_watermarked(spark, feed, f"{scratch}/ckpt", f"{scratch}/out",
                                        lateness="10 minutes", once=True).awaitTermination()
-    rows = spark.read.parquet(f"{scratch}/out").collect()
-    keys = [(r.hour, r.topic) for r in rows]
-    assert len(keys) == len(set(keys))
-    assert all(r["count"] >= 1 for r in rows)
+    # The last record, at 00:15, closes the hour before midnight; the hour after it stays open.
+    got = {(str(r.hour), r.topic, r["count"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {("2015-02-18 23:00:00", name, n) for name, n in (("A", 1), ("B", 2), ("C", 2), ("D", 1))}
