@@ -1,14 +1,17 @@
 """Find licence notices in documents: exact phrases, and text blocks that contain a known notice.
 
-The blocks are found by an exact set-similarity join of lines with notice templates. The words of a
-template are ordered by how rare they are in the corpus. A line that holds enough of them must hold
-one of the first few (prefix filter), have enough words (length filter), and at each word found
-still be able to reach the threshold with those that follow (positional filter).
+The blocks are found by an exact set-similarity join of word windows with notice templates. Windows
+cross line breaks, as notices are often wrapped, and are little longer than the template. The words
+of a template are ordered by how rare they are in the corpus. A window that holds enough of them must
+hold one of the first few (prefix filter), so only the words around those are searched, if they are
+enough (length filter) and can still reach the threshold at each word looked up (positional filter).
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,27 +54,66 @@ class NoticeIndex:
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float):
         self.templates, self.prefix = [], {}
         for text, label in templates.items():
-            words = sorted(set(split_words(text.encode())), key=lambda w: (frequency.get(w, 0), w))
+            whole = split_words(text.encode())
+            words = sorted(set(whole), key=lambda w: (frequency.get(w, 0), w))
             least = math.ceil(threshold * len(words) - 1e-9)
             for word in words[: len(words) - least + 1]:
                 self.prefix.setdefault(word, []).append(len(self.templates))
-            self.templates.append((words, least, label))
-
-    def matches(self, line: set[bytes]) -> list[tuple[str, float]]:
-        """The label and containment of each template that the words of a line hold well enough."""
+            self.templates.append((words, least, math.ceil(len(whole) / threshold), label))
+
+    def matches(self, text: list[bytes]) -> list[tuple[int, str, float]]:
+        """The first word, label and containment of each notice among the words of a text."""
+        near: dict[int, list[list[int]]] = {}  # by template: stretches of text that hold all windows to search
+        for at, word in enumerate(text):
+            for k in self.prefix.get(word, ()):
+                span, stretches = self.templates[k][2], near.setdefault(k, [])
+                if stretches and at - span < stretches[-1][1]:
+                    stretches[-1][1] = at + span
+                else:
+                    stretches.append([max(0, at - span + 1), at + span])
         found = []
-        for k in sorted({k for word in line & self.prefix.keys() for k in self.prefix[word]}):
-            words, least, label = self.templates[k]
-            if len(line) < least:
-                continue
-            held = 0
-            for place, word in enumerate(words):
-                held += word in line
-                if held + len(words) - place - 1 < least:
-                    break
-            else:
-                found.append((label, held / len(words)))
-        return found
+        for k, stretches in near.items():
+            words, least, span, label = self.templates[k]
+            for start, end in stretches:
+                part = text[start:end]
+                if len(part) >= least and reaches(words, set(part), least):
+                    found += [(start + first, label, held / len(words)) for first, _, held in best_windows(part, set(words), least, span)]
+        return sorted(found)
+
+
+def reaches(words: list[bytes], held: set[bytes], least: int) -> bool:
+    """Whether at least `least` of the words are held; ends as soon as they can't be."""
+    spare = len(words) - least
+    for word in words:
+        spare -= word not in held
+        if spare < 0:
+            return False
+    return True
+
+
+def best_windows(text: list[bytes], wanted: set[bytes], least: int, span: int) -> list[tuple[int, int, int]]:
+    """Windows of at most `span` words that hold `least` or more different wanted words.
+
+    Returns the first and last word and the number of different wanted words. Of windows that
+    overlap, the one that holds the most stays, then the shortest.
+    """
+    hits = [i for i, word in enumerate(text) if word in wanted]
+    inside, left, found = {}, 0, []
+    for last in hits:
+        inside[text[last]] = inside.get(text[last], 0) + 1
+        while last - hits[left] >= span or inside[text[hits[left]]] > 1:
+            word = text[hits[left]]
+            inside[word] -= 1
+            if not inside[word]:
+                del inside[word]
+            left += 1
+        if len(inside) >= least:
+            window = (hits[left], last, len(inside))
+            if not found or found[-1][1] < window[0]:
+                found.append(window)
+            elif (window[2], window[0] - last) > (found[-1][2], found[-1][0] - found[-1][1]):
+                found[-1] = window
+    return found
 
 
 def word_frequencies(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
@@ -105,8 +147,8 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     """The licence notices of each document.
 
     Returns doc_id, n_words, `phrases` (first word and label of each phrase found) and `blocks`
-    (number from 0, label and containment of each line that holds at least `threshold` of the
-    different words of a template). Case doesn't matter. A null text has no words. The templates
+    (line of the first word from 0, label and containment of each stretch of words that holds at least
+    `threshold` of the different words of a template). Case and line breaks don't matter. A null text has no words. The templates
     are a short fixed list and travel with the tasks.
     """
     vocabulary = {w for text in templates for w in split_words(text.encode())}
@@ -120,8 +162,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
                 words = split_words(text or b"")
                 sizes.append(len(words))
                 places.append([{"word": w, "label": x} for w, x in phrase_places(words, wanted)])
-                lines = [] if index.prefix.keys().isdisjoint(words) else text.split(b"\n")
-                blocks.append([{"line": i, "label": label, "containment": c} for i, line in enumerate(lines) for label, c in index.matches(set(split_words(line)))])
+                found = [] if index.prefix.keys().isdisjoint(words) else index.matches(words)
+                ends = list(accumulate(len(split_words(line)) for line in text.split(b"\n"))) if found else []
+                blocks.append([{"line": bisect_right(ends, w), "label": label, "containment": c} for w, label, c in found])
             yield pa.record_batch([
                 batch.column(0), pa.array(sizes, pa.int64()),
                 pa.array(places, pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),

@@ -217,6 +217,20 @@ def test_license_phrases_and_notices(docs):
     assert got[0].n_words == 0 and not got[3].phrases and not got[3].blocks
 
 
+def test_wrapped_license_notices_are_found(spark):
+    wrapped = {
+        "mit": "x\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:",
+        "gpl": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by",
+        "all-rights-reserved": "one\ntwo. All rights\nreserved.",
+    }
+    apart = "all of it\nthe rights of others\nand a reserved seat"
+    rows = [*wrapped.items(), ("none", apart), ("twice", "All rights reserved.\nAll rights reserved.")]
+    got = {r.doc_id: [(b.line, b.label) for b in r.blocks] for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {"mit": [(2, "mit")], "bsd": [(0, "bsd")], "gpl": [(0, "gpl")], "all-rights-reserved": [(1, "all-rights-reserved")],
+                   "none": [], "twice": [(0, "all-rights-reserved"), (1, "all-rights-reserved")]}
+
+
 def test_vector_links_match_all_pairs(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(40, 8))
