@@ -160,7 +160,7 @@ FROM c"""
 
 
 def source_topic_bias(spark: SparkSession, tables: str, k: int = 5,
-                      min_records: int = 2) -> DataFrame:
+                      min_records: int = 1) -> DataFrame:
     """Per source, the k names it covers most out of proportion to the whole feed.
 
     bias = ln((n_st + 1) / (n_s + 1)) - ln((n_t + 1) / (N + 1)) for n_st records of source s
@@ -192,7 +192,6 @@ sc AS (
   SELECT st.source_name, st.topic, st.n_st, CAST(t.n_t AS BIGINT) AS n_t,
          ln((st.n_st + 1) / (s.n_s + 1)) - ln((t.n_t + 1) / (n.n_all + 1)) AS bias
   FROM st JOIN s USING (source_name) JOIN t USING (topic), n
-  WHERE st.n_st >= 2
 )
 SELECT source_name, CAST(row_number() OVER (PARTITION BY source_name ORDER BY bias DESC, topic)
        AS INTEGER) AS rank, topic, n_st, n_t, bias
