@@ -5,12 +5,15 @@ cross line breaks, as notices are often wrapped, and are little longer than the
 of a template are ordered by how rare they are in the corpus. A window that holds enough of them must
 hold one of the first few (prefix filter), so only the words around those are searched, if they are
 enough (length filter) and can still reach the threshold at each word looked up (positional filter).
+
+Some notices differ in one word. A window must hold the words that tell a template from those of
+other licences, and where one template has all words of another and more, only it is reported.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
@@ -33,6 +36,7 @@ TEMPLATES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
     "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License": "apache-2",
     "This work is licensed under the GNU General Public License, version 3": "gpl-3",
+    "This work is licensed under the GNU General Public License, version": "gpl",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd",
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
@@ -60,6 +64,10 @@ class NoticeIndex:
             for word in words[: len(words) - least + 1]:
                 self.prefix.setdefault(word, []).append(len(self.templates))
             self.templates.append((words, least, math.ceil(len(whole) / threshold), label))
+        sets = [set(words) for words, *_ in self.templates]
+        self.needed = [set().union(*(own - other for other, (*_, theirs) in zip(sets, self.templates) if theirs != label and len(own & other) >= least))
+                       for own, (_, least, _, label) in zip(sets, self.templates)]
+        self.finer = [[k for k, other in enumerate(sets) if own < other] for own in sets]
 
     def matches(self, text: list[bytes]) -> list[tuple[int, str, float]]:
         """The first word, label and containment of each notice among the words of a text."""
@@ -71,14 +79,22 @@ class NoticeIndex:
                     stretches[-1][1] = at + span
                 else:
                     stretches.append([max(0, at - span + 1), at + span])
-        found = []
+        found = {}
         for k, stretches in near.items():
-            words, least, span, label = self.templates[k]
+            words, least, span, _ = self.templates[k]
+            found[k] = []
             for start, end in stretches:
                 part = text[start:end]
                 if len(part) >= least and reaches(words, set(part), least):
-                    found += [(start + first, label, held / len(words)) for first, _, held in best_windows(part, set(words), least, span)]
-        return sorted(found)
+                    found[k] += [(start + first, start + last, held / len(words)) for first, last, held in best_windows(part, set(words), self.needed[k], least, span)]
+        return sorted((first, self.templates[k][3], share) for k, windows in found.items() for first, last, share in windows
+                      if not any(overlaps(found.get(j, []), first, last) for j in self.finer[k]))
+
+
+def overlaps(windows: list[tuple[int, int, float]], first: int, last: int) -> bool:
+    """Whether any of some windows, which are in order and apart, shares a word with first to last."""
+    at = bisect_left(windows, first, key=lambda w: w[1])
+    return at < len(windows) and windows[at][0] <= last
 
 
 def reaches(words: list[bytes], held: set[bytes], least: int) -> bool:
@@ -91,8 +107,8 @@ def reaches(words: list[bytes], held: set[bytes], least: int) -> bool:
     return True
 
 
-def best_windows(text: list[bytes], wanted: set[bytes], least: int, span: int) -> list[tuple[int, int, int]]:
-    """Windows of at most `span` words that hold `least` or more different wanted words.
+def best_windows(text: list[bytes], wanted: set[bytes], needed: set[bytes], least: int, span: int) -> list[tuple[int, int, int]]:
+    """Windows of at most `span` words that hold all needed words and `least` or more different wanted ones.
 
     Returns the first and last word and the number of different wanted words. Of windows that
     overlap, the one that holds the most stays, then the shortest.
@@ -107,7 +123,7 @@ def best_windows(text: list[bytes], wanted: set[bytes], least: int, span: int) -
             if not inside[word]:
                 del inside[word]
             left += 1
-        if len(inside) >= least:
+        if len(inside) >= least and needed <= inside.keys():
             window = (hits[left], last, len(inside))
             if not found or found[-1][1] < window[0]:
                 found.append(window)

@@ -231,6 +231,15 @@ def test_wrapped_license_notices_are_found(spark):
                    "none": [], "twice": [(0, "all-rights-reserved"), (1, "all-rights-reserved")]}
 
 
+def test_license_notices_that_differ_in_one_word(spark):
+    notice = "This work is licensed under "
+    rows = [("cc-by", notice + "a Creative Commons Attribution 4.0 International License."),
+            ("cc-by-nc", notice + "a Creative Commons Attribution-NonCommercial 4.0 International License."),
+            ("gpl", notice + "the GNU General Public License, version 2."), ("gpl-3", notice + "the GNU General Public License, version 3.")]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: [b.label for b in r.blocks] for r in got} == {label: [label] for label, _ in rows}
+
+
 def test_vector_links_match_all_pairs(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(40, 8))
