@@ -129,6 +129,14 @@ def linked_fingerprints(prints: DataFrame, radius: int = RADIUS, slice_rows: int
     return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(search, "src long, dst long")
 
 
+def fingerprint_components(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Each distinct fingerprint with its component and the smallest doc_id of its rows, as least_id."""
+    classes = connected_components(linked_fingerprints(prints, radius))
+    return (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+                  .join(classes, F.col("fingerprint") == F.col("node"), "left")
+                  .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "least_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Each document with its fingerprint and its group: doc_id, fingerprint, component_id.
 
@@ -137,10 +145,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     has only null ids gets a null component_id.
     """
     prints = checkpointed(fingerprints(docs, shingle_words))
-    classes = connected_components(linked_fingerprints(prints, radius))
-    least = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-                         .join(classes, F.col("fingerprint") == F.col("node"), "left")
-                         .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "least_id"))
+    least = fingerprint_components(prints, radius)
     groups = least.groupBy("component").agg(F.min("least_id").alias("component_id"))
     groups = checkpointed(least.join(groups, "component").select("fingerprint", "component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -149,13 +154,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Of repeated rows with one doc_id one stays; rows with a null doc_id all go, save where the
-    whole group has none, of which one stays.
+    A null doc_id counts as the largest. Rows with the same doc_id are told apart by a hash of
+    doc_id and text, so unrelated texts that share an id, or have none, each stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    keep = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name := fresh_name(docs, "keep_id"))).distinct()
-    columns = docs.columns
-    return docs.join(keep, docs["doc_id"].eqNullSafe(keep[name]), "left_semi").dropDuplicates(["doc_id"]).select(*columns)
+    key = F.xxhash64("doc_id", "text")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), key.alias("key"))
+    prints = checkpointed(fingerprints(docs.select(row.alias("doc_id"), "text"), shingle_words))
+    first = fingerprint_components(prints, radius).groupBy("component").agg(F.min("least_id").alias("row"))
+    keep = first.select(F.col("row.key").alias(name := fresh_name(docs, "row_key")))
+    return docs.withColumn(name, key).join(keep, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -83,6 +83,15 @@ def test_simhash_groups_match_all_pairs(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_unrelated_texts_with_one_id_or_none_stay(spark):
+    first, second, third = ("".join(f"{word}{k} " for k in range(40)) for word in ("tree", "sea", "hill"))
+    rows = [(None, first), (None, second), (None, second), (7, first), (8, third), (8, second), (9, third)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(7, first), (8, second), (8, third)} and len(kept) == 3
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows[:3], "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([first, second])
+
+
 def test_sliced_shards_lose_no_link(spark):
     values = [5 ^ (1 << a) ^ (1 << b) for a in range(12) for b in range(a)]
     prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
