@@ -21,8 +21,11 @@ SOURCE = 3
 THEMES = 7
 LOCATIONS = 9
 PERSONS = 11
+PERSON_MENTIONS = 12
 ORGANIZATIONS = 13
+ORGANIZATION_MENTIONS = 14
 TONE = 15
+SCORES = 17
 ALL_NAMES = 23
 TRANSLATION = 25
 

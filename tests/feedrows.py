@@ -39,7 +39,7 @@ def write_tables(folder: str, files: dict[str, list[str]], listed: dict[str, str
         "listed_at": [pd.Timestamp(v, tz="UTC") for v in listed.values()],
         "size_bytes": [sum(len(x.encode()) + 1 for x in files.get(p, [])) for p in listed],
         "md5": [None for _ in listed]})
-    ff.to_parquet(f"{folder}/feed_files.parquet", index=False)
+    ff.to_parquet(f"{folder}/feed_files.parquet", index=False, coerce_timestamps="us")
     lg = pd.DataFrame(log or [], columns=["file_path", "run_id", "status", "logged_at"])
     lg["run_id"] = lg["run_id"].astype("int64")
     lg["logged_at"] = pd.to_datetime(lg["logged_at"], utc=True)
