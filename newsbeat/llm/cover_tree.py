@@ -9,6 +9,7 @@ exactly the pairs sought.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,8 @@ from newsbeat.llm.components import Forest, connected_components
 from newsbeat.llm.tables import checkpointed
 
 THRESHOLD = 0.93
-SLICE_ROWS = 2000
-PAIRS_AT_ONCE = 1 << 18
+SLICE_ROWS = 4000
+BLOCK_VALUES = 1 << 20
 _SLACK = 1e-7
 
 
@@ -62,34 +63,61 @@ def cover_tree(vectors: np.ndarray) -> list[Level]:
         members = [m for p in parts for m in p]
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float):
-    """Yield (i, j) arrays of all rows of `left` and `right` whose cosine reaches the threshold."""
-    trees = [cover_tree(left), cover_tree(right)]
-    most = math.sqrt(2 - 2 * threshold) + _SLACK
-    depth = max(map(len, trees))
-    todo = [(0, np.zeros(1, int), np.zeros(1, int))]
-    while todo:
-        level, a, b = todo.pop()
-        one, two = (tree[min(level, len(tree) - 1)] for tree in trees)
-        cosine = np.einsum("ij,ij->i", left[one.centre[a]], right[two.centre[b]])
-        near = np.sqrt(np.maximum(2 - 2 * cosine, 0)) <= one.radius[a] + two.radius[b] + most
+def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float, block: int = BLOCK_VALUES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (i, j) arrays of all rows of `left` and `right` whose cosine reaches the threshold.
+
+    Children are compared in blocks, and a block's survivors are followed down before the next block is
+    begun. So a level holds about `block` numbers at most, also if one node has all rows as children.
+    """
+    trees = cover_tree(left), cover_tree(right)
+    most, depth = math.sqrt(2 - 2 * threshold) + _SLACK, max(map(len, trees))
+
+    def nodes(side: int, level: int) -> Level:
+        return trees[side][min(level, len(trees[side]) - 1)]
+
+    def children(side: int, level: int, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = nodes(side, level)
+        return (of, np.ones(len(of), int)) if level >= len(trees[side]) - 1 else (own.first[of], own.children[of])
+
+    def near(level: int, cosine: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        return cosine >= (threshold if level == depth - 1 else 1 - np.minimum(radii + most, 2) ** 2 / 2 - _SLACK)
+
+    def descend(level: int, a: np.ndarray, b: np.ndarray):
+        one, two = nodes(0, level), nodes(1, level)
         if level == depth - 1:
-            near = cosine >= threshold
-            yield one.centre[a[near]], two.centre[b[near]]
-            continue
-        a, b = a[near], b[near]
-        last = [level >= len(tree) - 1 for tree in trees]
-        n_a = np.ones(len(a), int) if last[0] else one.children[a]
-        n_b = np.ones(len(b), int) if last[1] else two.children[b]
-        sizes = np.cumsum(n_a * n_b)
-        cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, PAIRS_AT_ONCE)))
-        for start, stop in zip(cuts, [*cuts[1:], len(a)]):
-            part = slice(start, stop)
-            each = n_a[part] * n_b[part]
-            pair = np.repeat(np.arange(len(each)), each)
-            place = np.arange(len(pair)) - np.repeat(np.cumsum(each) - each, each)
-            i, j = place // n_b[part][pair], place % n_b[part][pair]
-            todo.append((level + 1, (a[part] if last[0] else one.first[a[part]])[pair] + i, (b[part] if last[1] else two.first[b[part]])[pair] + j))
+            yield one.centre[a], two.centre[b]
+            return
+        (first_a, n_a), (first_b, n_b) = children(0, level, a), children(1, level, b)
+        one, two = nodes(0, level + 1), nodes(1, level + 1)
+        large = n_a * n_b > 1024
+        # Few nodes with many children: multiply their centres, a few rows at a time.
+        for k in np.flatnonzero(large):
+            others = np.arange(first_b[k], first_b[k] + n_b[k])
+            step, width = max(1, block // max(n_b[k], right.shape[1])), max(1, block // right.shape[1])
+            for start in range(first_a[k], first_a[k] + n_a[k], step):
+                own = np.arange(start, min(start + step, first_a[k] + n_a[k]))
+                for part in (others[j : j + width] for j in range(0, len(others), width)):
+                    cosine = left[one.centre[own]] @ right[two.centre[part]].T
+                    i, j = np.nonzero(near(level + 1, cosine, one.radius[own][:, None] + two.radius[part]))
+                    yield from descend(level + 1, own[i], part[j])
+        # Many nodes with few children: list the pairs.
+        first_a, n_a, first_b, n_b = first_a[~large], n_a[~large], first_b[~large], n_b[~large]
+        ends = np.cumsum(n_a * n_b)
+        step = max(1, block // right.shape[1])
+        for start in range(0, ends[-1] if len(ends) else 0, step):
+            at = np.arange(start, min(start + step, ends[-1]))
+            pair = np.searchsorted(ends, at, "right")
+            place = at - (ends - n_a * n_b)[pair]
+            own, other = first_a[pair] + place // n_b[pair], first_b[pair] + place % n_b[pair]
+            cosine = np.einsum("ij,ij->i", left[one.centre[own]], right[two.centre[other]])
+            kept = near(level + 1, cosine, one.radius[own] + two.radius[other])
+            yield from descend(level + 1, own[kept], other[kept])
+
+    if depth == 1:  # both sides have a single row
+        if left[0] @ right[0] >= threshold:
+            yield np.zeros(1, int), np.zeros(1, int)
+        return
+    yield from descend(0, np.zeros(1, int), np.zeros(1, int))
 
 
 def _linked(vectors: DataFrame, threshold: float, slice_rows: int) -> DataFrame:

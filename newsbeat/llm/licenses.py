@@ -151,9 +151,10 @@ def phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[i
     """Every place (word number from 0) where the words of a phrase stand one after another."""
     text, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in phrases.items():
-        at = text.find(phrase)
+        place, counted, at = 0, 0, text.find(phrase)
         while at >= 0:
-            found.append((text.count(b" ", 0, at), label))
+            place, counted = place + text.count(b" ", counted, at), at
+            found.append((place, label))
             at = text.find(phrase, at + 1)
     return sorted(found)
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +30,39 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+# The split pattern looks ahead after white space, for which the library can't search very long runs.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
+
+def load_encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file: lines of a token in base64 and its id."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+
+
+class TextEncoder:
+    """Token ids of any text. Very long white space is split off first and encoded by itself."""
+
+    def __init__(self, ranks: bytes):
+        self.ranks, self.encoding = ranks, load_encoding(ranks)
+
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        return load_encoding(self.ranks, r"\s+")
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # The last character of white space goes with the word after it.
+            alone = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+            stop = run.end() if alone else run.end() - 1
+            parts += [self._encode(text[at : run.start()]), self.spaces.encode_to_numpy(text[run.start() : stop])]
+            at = stop
+        rest = self._encode(text[at:])
+        return np.concatenate([*parts, rest]) if parts else rest
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
 
 def default_ranks() -> str:
@@ -50,12 +81,12 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int =
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches):
-        encoding = load_encoding(ranks.value)
+        encoder = TextEncoder(ranks.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in (part for whole in batches for part in chunks(whole)):
             rows = []
             for doc, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encoder.ids(text or "").astype("<u4").tobytes() + end
                 size = len(ids) // 4
                 stops = range((size - 1) % capacity + 1, size + 1, capacity)
                 start = 0

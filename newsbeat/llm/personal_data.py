@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsbeat.llm.tables import checkpointed
@@ -41,44 +41,34 @@ _CANDIDATE = r"(?<![A-Za-z0-9+._-])(?:" + "|".join(CANDIDATES.values()) + r")(?!
 # Words that announce personal data.
 ANNOUNCING = ("account", "call", "contact", "email", "fax", "iban", "key", "mail", "mobile", "password", "phone", "secret", "ssn", "tel", "telephone", "telefon", "token", "write")
 
-_SPAN = "struct<kind: string, start: int, end: int, hit: string, before: string>"
 VOTES = ("strict", "announced", "assigned", "mixed")
 
 
-def located(text: Column, hits: Column, pattern: str, kind: str) -> Column:
-    """Where each of `hits`, all matches of `pattern`, stands in code points, with the text before it."""
-    parts = F.split(text, pattern, -1)
-    pairs = F.zip_with(hits, F.slice(parts, 1, F.size(hits)), lambda hit, before: F.struct(hit.alias("hit"), before.alias("before")))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
-
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["before"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), F.right(pair["before"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
-
-    return F.when(F.size(hits) > 0, F.aggregate(pairs, first, step)["found"]).otherwise(F.array().cast(f"array<{_SPAN}>"))
-
-
-def _valid(kind: str) -> Column:
-    """The hits in column `kind` that pass the kind's further test."""
-
-    def test(span: Column) -> Column:
-        hit = span["hit"]
-        digits = F.regexp_replace(hit, "[^0-9]", "")
-        return {
-            "email": F.lit(True),
-            "ip": hit.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
-            "card": F.length(digits).between(16, 19) & F.call_function("luhn_check", digits),
-            "phone": F.length(digits).between(8, 15),
-        }[kind]
-
-    return F.filter(kind, test)
+def matches(text: Column, pattern: str, kind: str) -> Column:
+    """All matches of `pattern`: kind, number, characters skipped since the last one, hit, and text before it."""
+    hits, parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    if kind in _REQUIRED:
+        hits = F.when(F.contains(text, F.lit(_REQUIRED[kind])), hits).otherwise(F.array().cast("array<string>"))
+    pairs = F.arrays_zip(hits.alias("hit"), F.slice(parts, 1, F.size(hits)).alias("before"))
+    return F.transform(pairs, lambda pair, number: F.struct(
+        F.lit(kind).alias("kind"), number.alias("number"), F.length(pair["before"]).alias("skipped"), pair["hit"].alias("hit"), F.right(pair["before"], F.lit(24)).alias("before")))
+
+
+def _valid() -> Column:
+    """Whether a match of a regular kind passes the kind's further test."""
+    digits = F.regexp_replace("hit", "[^0-9]", "")
+    tests = {
+        "email": F.lit(True),
+        "ip": F.col("hit").rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
+        "card": F.length(digits).between(16, 19) & F.call_function("luhn_check", digits),
+        "phone": F.length(digits).between(8, 15),
+    }
+    return F.coalesce(*[F.when(F.col("kind") == kind, test) for kind, test in tests.items()], F.lit(False))
 
 
-def _votes(span: Column) -> dict[str, Column]:
+def _votes() -> dict[str, Column]:
     """What each labeler says of a candidate."""
-    hit, before = span["hit"], F.lower(span["before"])
+    hit, before = F.col("hit"), F.lower("before")
     return {
         "strict": hit.rlike(r"^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[A-Z]{2}[0-9]{2}[A-Z0-9\x20]+|[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|.*at.*)$"),
         "announced": F.array_contains(F.array(*map(F.lit, ANNOUNCING)), F.regexp_extract(before, r"([a-z]+)[^a-z]*$", 1)),
@@ -88,26 +78,29 @@ def _votes(span: Column) -> dict[str, Column]:
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, base (spans of the regular kinds) and candidates, each with its votes as a bit set."""
-    table = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    patterns = BASE_PATTERNS | {"other": _CANDIDATE}
-    hits = {}
-    for kind, pattern in patterns.items():
-        found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-        hits[f"{kind}_hits"] = F.when(F.contains("text", F.lit(_REQUIRED[kind])), found).otherwise(F.array().cast("array<string>")) if kind in _REQUIRED else found
-    table = table.select("doc_id", "text", *[column.alias(name) for name, column in hits.items()])
-    spans = {kind: located(F.col("text"), F.col(f"{kind}_hits"), pattern, kind) for kind, pattern in patterns.items()}
-    table = table.select("doc_id", *[column.alias(kind) for kind, column in spans.items()])
-    table = table.select("doc_id", F.concat(*map(_valid, BASE_PATTERNS)).alias("base"), "other")
-    apart = F.filter("other", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-
-    def judged(span: Column) -> Column:
-        kind = F.coalesce(*[F.when(span["hit"].rlike(f"^(?:{p})$"), F.lit(k)) for k, p in CANDIDATES.items()], F.lit("other"))
-        votes = sum((F.when(vote, 1 << i).otherwise(0) for i, vote in enumerate(_votes(span).values())), F.lit(0))
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), votes.alias("votes"))
-
-    short = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return table.select("doc_id", short.alias("base"), F.transform(apart, judged).alias("candidates"))
+    """doc_id, base (spans of the regular kinds) and candidates, each with its votes as a bit set.
+
+    Places are running sums over a text's matches, each a row of its own, so the work grows with the
+    number of matches. Only the matches are shuffled, never the texts.
+    """
+    text = F.coalesce("text", F.lit(""))
+    found = F.concat(*[matches(text, pattern, kind) for kind, pattern in (BASE_PATTERNS | {"other": _CANDIDATE}).items()])
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found")).select("doc_id", "row", F.inline_outer("found"))
+    end = F.sum(F.col("skipped") + F.length("hit")).over(Window.partitionBy("row", "kind").orderBy("number"))
+    rows = rows.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.length("hit")).withColumn("valid", _valid())
+    # A candidate overlaps a regular span that begins no later and ends after its start, or that begins inside it.
+    reached = F.max(F.when(F.col("valid"), F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    follows = F.min(F.when(F.col("valid"), F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    apart = ~(F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(follows < F.col("end"), F.lit(False)))
+    rows = rows.withColumn("apart", (F.col("kind") == "other") & apart)
+    order = F.array_position(F.array(*map(F.lit, BASE_PATTERNS)), F.col("kind"))
+    kind = F.coalesce(*[F.when(F.col("hit").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in CANDIDATES.items()], F.lit("other"))
+    votes = sum((F.when(vote, 1 << i).otherwise(0) for i, vote in enumerate(_votes().values())), F.lit(0))
+    base = F.when(F.col("valid"), F.struct(order.alias("order"), "start", "end", "kind"))
+    other = F.when(F.col("apart"), F.struct("start", "end", kind.alias("kind"), votes.alias("votes")))
+    spans = rows.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(base)).alias("base"), F.array_sort(F.collect_list(other)).alias("candidates"))
+    ordered = lambda *names: lambda span: F.struct(*[span[name].alias(name) for name in names])
+    return spans.select("doc_id", F.transform("base", ordered("kind", "start", "end")).alias("base"), F.transform("candidates", ordered("kind", "start", "end", "votes")).alias("candidates"))
 
 
 def labeler_reliability(patterns: dict[int, int], rounds: int = 100) -> tuple[float, list[float], list[float]]:

@@ -9,6 +9,8 @@ import hashlib
 import math
 import os
 import re
+import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -134,6 +136,16 @@ def test_packed_pieces_are_the_tokens_of_the_texts(docs, texts):
     assert sum(len(r.ids) for r in packing.training_sequences(docs).collect()) == total
 
 
+@pytest.mark.parametrize("end", ["x", "", "\n<|endoftext|> \n", "7", "\n\n!"])
+def test_long_white_space_has_the_ids_of_the_plain_tokenizer(end):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(packing.default_ranks(), "rb") as file:
+        encoder = packing.TextEncoder(file.read())
+    for space in (" " * 1_500_000, "\n" * 20_001, " \t\n\u3000" * 5_000):
+        text = f"one  two{space}{end}"
+        assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_two_fit_replaces_the_smallest():
     bins = packing.best_two_fit([60, 30, 22, 18], 100)
     assert sorted(map(sorted, bins)) == [[0, 2, 3], [1]]
@@ -219,6 +231,18 @@ def test_base_personal_data_matches_plain_patterns(docs, texts):
     assert got == want
 
 
+def test_many_matches_in_one_text_take_linear_time(spark):
+    addresses = "".join(f"call 555-{k % 900 + 100}-{k % 9000 + 1000} at 10.0.{k % 256}.{k // 256 % 256}, " for k in range(100_000))
+    phrases = "is under the MIT license and " * 100_000
+    table = spark.createDataFrame([(1, addresses), (2, phrases)], "doc_id long, text string")
+    begin = time.monotonic()
+    found = {r.doc_id: r for r in personal_data.find_personal_data(table).collect()}
+    assert [s.start for s in found[1].base] == [m.end() for m in re.finditer(" at ", addresses)] and len(found[1].added) in (0, 100_000) and not found[2].base
+    notices = {r.doc_id: r for r in licenses.find_licenses(table).select("doc_id", "phrases.word").collect()}
+    assert notices[2].word == [1 + 6 * k for k in range(100_000)]
+    assert time.monotonic() - begin < 60
+
+
 def test_license_phrases_and_notices(docs):
     got = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
     assert [(p.word, p.label) for p in got[13].phrases] == [(1, "mit")]
@@ -266,6 +290,28 @@ def test_vector_links_match_all_pairs(spark):
     assert {tuple(r) for r in cover_tree.near_duplicate_vectors(table, slice_rows=15).collect()} == want
 
 
+@pytest.mark.parametrize("block", [1, 500, 1 << 20])
+def test_close_pairs_of_unrelated_and_clustered_vectors(block):
+    random = np.random.default_rng(7)
+    own, other = random.normal(size=(2, 90, 6))
+    other[:30] = own[:30] + random.normal(size=(30, 6)) * 0.1
+    other[30:60] = own[0] + random.normal(size=(30, 6)) * 0.01
+    own, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (own, other))
+    for left, right in ((own, other), (own, other[:1]), (own[:1], own[:1]), (own[3:4], own[:2])):
+        found = [pair for i, j in cover_tree.close_pairs(left, right, 0.9, block) for pair in zip(i.tolist(), j.tolist())]
+        assert sorted(found) == [tuple(p) for p in np.argwhere(left @ right.T >= 0.9).tolist()]
+
+
+def test_unrelated_vectors_take_little_memory():
+    vectors = np.random.default_rng(8).normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    found = sum(len(i) for i, _ in cover_tree.close_pairs(vectors, vectors, 0.93))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 2000 and most < 100 << 20
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
