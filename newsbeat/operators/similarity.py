@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from newsbeat.operators.graph import checkpointed
 from newsbeat.operators.ranking import global_positions
 
-RARE = 20
+RARE = 100
 
 
 def numbered_members(rows: DataFrame, member: str) -> DataFrame:
