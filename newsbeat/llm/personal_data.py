@@ -44,14 +44,12 @@ ANNOUNCING = ("account", "call", "contact", "email", "fax", "iban", "key", "mail
 VOTES = ("strict", "announced", "assigned", "mixed")
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """All matches of `pattern`: kind, number, characters skipped since the last one, hit, and text before it."""
-    hits, parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    if kind in _REQUIRED:
-        hits = F.when(F.contains(text, F.lit(_REQUIRED[kind])), hits).otherwise(F.array().cast("array<string>"))
-    pairs = F.arrays_zip(hits.alias("hit"), F.slice(parts, 1, F.size(hits)).alias("before"))
-    return F.transform(pairs, lambda pair, number: F.struct(
+def matches(text: Column, hits: Column, pattern: str, kind: str) -> Column:
+    """All `hits` of a pattern: kind, number, characters skipped since the last one, hit, and text before it."""
+    pairs = F.arrays_zip(hits.alias("hit"), F.slice(F.split(text, pattern, -1), 1, F.size(hits)).alias("before"))
+    rows = F.transform(pairs, lambda pair, number: F.struct(
         F.lit(kind).alias("kind"), number.alias("number"), F.length(pair["before"]).alias("skipped"), pair["hit"].alias("hit"), F.right(pair["before"], F.lit(24)).alias("before")))
+    return F.when(F.size(hits) > 0, rows).otherwise(F.array().cast("array<struct<kind: string, number: int, skipped: int, hit: string, before: string>>"))
 
 
 def _valid() -> Column:
@@ -83,9 +81,15 @@ def find_spans(docs: DataFrame) -> DataFrame:
     Places are running sums over a text's matches, each a row of its own, so the work grows with the
     number of matches. Only the matches are shuffled, never the texts.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = F.concat(*[matches(text, pattern, kind) for kind, pattern in (BASE_PATTERNS | {"other": _CANDIDATE}).items()])
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found")).select("doc_id", "row", F.inline_outer("found"))
+    table = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    patterns, hits = BASE_PATTERNS | {"other": _CANDIDATE}, {}
+    for kind, pattern in patterns.items():
+        found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+        hits[f"{kind}_hits"] = F.when(F.contains("text", F.lit(_REQUIRED[kind])), found).otherwise(F.array().cast("array<string>")) if kind in _REQUIRED else found
+    # The hits are columns first, so that each text is searched once, and cut up only where there are any.
+    table = table.select("doc_id", "row", "text", *[column.alias(name) for name, column in hits.items()])
+    found = F.concat(*[matches(F.col("text"), F.col(f"{kind}_hits"), pattern, kind) for kind, pattern in patterns.items()])
+    rows = table.select("doc_id", "row", F.inline_outer(found))
     end = F.sum(F.col("skipped") + F.length("hit")).over(Window.partitionBy("row", "kind").orderBy("number"))
     rows = rows.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.length("hit")).withColumn("valid", _valid())
     # A candidate overlaps a regular span that begins no later and ends after its start, or that begins inside it.
