@@ -1,123 +1,161 @@
 """Quality rules for documents: simple text statistics, and perplexity bands for each language.
 
 Perplexity comes from a character n-gram model with modified Kneser-Ney smoothing. Spark counts the
-n-grams of the whole corpus; the model keeps each order in arrays sorted by n-gram hash. Characters
-fall into 32 classes, so there are at most 32**ORDER n-grams (about a million) and the model can be
-broadcast however large the corpus is.
+n-grams of the whole corpus and works out their probabilities, so the model grows with the corpus and is
+never held whole. It is stored in arrays sorted by n-gram hash; a task that scores documents collects
+the n-grams of many texts and looks them up in one pass over these arrays.
 """
 
 from __future__ import annotations
 
-import string
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm.tables import checkpointed
+from newsbeat.llm.tables import checkpointed, file_system, shared_folder
 from newsbeat.llm.words import Words, chunks, find_words, mix, per_text, read_documents
 
 ORDER = 4
-BITS = 5
+BITS = 16  # for each character of an n-gram, which fills one 64-bit number
 MIN_WORDS = 10
 MOST_REPEATED = 20
 REPEAT_WORDS = 5
 BAND = 8.0
 MIN_SPREAD = 0.02
+COUNTED_AT_ONCE = 1 << 20
+SCORED_AT_ONCE = 1 << 24  # characters
 
-# Character classes: 0 before the text, 1-26 ASCII letters of either case, 27 other letters,
-# 28 digits, 29 white space, 30 punctuation of prose, 31 other symbols.
-_CLASS = np.full(256, 31, np.uint8)
-_CLASS[0xC0:] = 27
-for _letter in string.ascii_letters:
-    _CLASS[ord(_letter)] = ord(_letter.lower()) - 96
-_CLASS[list(string.digits.encode())] = 28
-_CLASS[list(b" \t\n\v\f\r")] = 29
-_CLASS[list(b".,;:!?'\"()-")] = 30
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
-_SPACE = _CLASS == 29
+_SPACE = np.zeros(256, bool)
+_SPACE[list(b" \t\n\v\f\r")] = True
 
 
-def character_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character of some texts, and the bounds of each text's."""
-    whole = (words.data & 0xC0) != 0x80  # bytes that begin a character
-    count = np.concatenate([[0], np.cumsum(whole)])
-    bounds = count[words.bounds]
-    classes = _CLASS[words.data[whole]].astype(np.int64)
-    place = np.arange(len(classes)) - np.repeat(bounds[:-1], np.diff(bounds))
-    grams = classes.copy()
+def folded(point: int) -> int:
+    """What a character counts as: its lower-case letter, or one sign each for digits, white space, the
+    punctuation of prose and other symbols."""
+    char = chr(point)
+    if char.isalpha():
+        return ord(char.lower()[0])
+    return ord("0" if char.isdigit() else " " if char.isspace() else "." if char in ".,;:!?'\"()-" else "#")
+
+
+_FOLDED = np.array([folded(point) for point in range(1 << BITS)], np.uint64)
+
+
+def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each character of some texts, and the bounds of each text's.
+
+    Letters count in lower case, other characters by kind. Characters above code point 65535 count as
+    others. Before a text stand characters numbered 0. A null text has none.
+    """
+    known = [text or "" for text in texts.to_pylist()]
+    bounds = np.cumsum([0, *map(len, known)])
+    points = _FOLDED[np.frombuffer("".join(known).encode("utf-32-le", "surrogatepass"), np.uint32) & 0xFFFF]
+    place = np.arange(len(points)) - np.repeat(bounds[:-1], np.diff(bounds))
+    grams = points.copy()
     for k in range(1, ORDER):
-        grams[k:] |= np.where(place[k:] >= k, classes[:-k], 0) << (BITS * k)
-    return grams, bounds
+        grams[k:] |= np.where(place[k:] >= k, points[:-k], np.uint64(0)) << np.uint64(BITS * k)
+    return grams.view(np.int64), bounds
+
+
+def summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different n-grams and their counts, from several such pairs."""
+    grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([n for _, n in found]), len(grams)).astype(np.int64)
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in all texts: gram, n."""
+    """How often each n-gram occurs in all texts: gram, n. Tasks add up their own counts first."""
 
     def count(batches):
-        total = np.zeros(1 << (BITS * ORDER), np.int64)
+        found, size = [], 0
         for batch in batches:
             for part in chunks(batch):
-                grams, _ = character_grams(find_words(part.column("text")))
-                total += np.bincount(grams, minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(found), pa.array(total[found])], ["gram", "n"])
+                found.append(np.unique(character_grams(part.column("text"))[0], return_counts=True))
+                size += len(found[-1][0])
+                if size > COUNTED_AT_ONCE:
+                    found = [summed(found)]
+                    size = len(found[0][0])
+                if size > COUNTED_AT_ONCE // 2 and len(found) == 1:
+                    yield pa.record_batch([*map(pa.array, found[0])], ["gram", "n"])
+                    found, size = [], 0
+        if found:
+            yield pa.record_batch([*map(pa.array, summed(found))], ["gram", "n"])
 
     return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class HashedTable:
-    """Values of n-grams in an array sorted by hash."""
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """The probability of each n-gram's last character after the others: gram, p.
 
-    hashes: np.ndarray
-    values: np.ndarray
+    Modified Kneser-Ney: interpolated, with a discount each for counts of 1, 2 and 3 or more. The longest
+    n-grams have their counts; shorter ones count the different characters before them. All n-grams
+    to be scored were counted, so no others need a probability.
+    """
+    orders, level = [], checkpointed(counts)
+    for order in range(ORDER, 0, -1):
+        most = [max(1, n) for n in level.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()]
+        y = most[0] / (most[0] + 2 * most[1])
+        one, two, more = (min(k, max(0.1, k - (k + 1) * y * most[k] / most[k - 1])) for k in (1, 2, 3))
+        cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        rows = level.select("gram", "n", cut.alias("cut"), F.shiftrightunsigned("gram", BITS).alias("context"))
+        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("rest"))
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << (BITS * (order - 1))) - 1))
+        orders.append(rows.join(contexts, "context").select("gram", shorter.alias("shorter"), ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"), (F.col("rest") / F.col("total")).alias("rest")))
+        level = checkpointed(level.select(shorter.alias("gram")).groupBy("gram").agg(F.count("*").alias("n")))
+    known = None
+    for rows in reversed(orders):
+        if known is None:
+            known = rows.select("gram", (F.col("share") + F.col("rest") / (1 << BITS)).alias("p"))
+        else:
+            known = rows.join(known.withColumnRenamed("gram", "shorter"), "shorter").select("gram", (F.col("share") + F.col("rest") * F.col("p")).alias("p"))
+    return known
+
+
+def store_model(model: DataFrame, folder: str) -> None:
+    """Write the log-probabilities of all n-grams to `folder`, sorted by n-gram hash."""
+
+    def hashed(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array(gram_hashes(batch.column(0).to_numpy())), pa.array(np.log(batch.column(1).to_numpy()).astype(np.float32))], ["hash", "log_p"])
 
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> HashedTable:
-        hashes = mix(grams.astype(np.uint64) + np.uint64(1))
-        order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+    rows = model.select("gram", "p").mapInArrow(hashed, "hash long, log_p float")
+    rows.repartitionByRange("hash").sortWithinPartitions("hash").write.parquet(folder)
 
-    def get(self, grams: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(grams), default, np.float32)
-        hashes = mix(grams.astype(np.uint64) + np.uint64(1))
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.values[at], np.float32(default))
 
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
+    """A hash of each n-gram, different for different ones."""
+    return mix(grams.view(np.uint64) + np.uint64(1)).view(np.int64)
 
-class KneserNey:
-    """Modified Kneser-Ney: interpolated, with a discount each for counts of 1, 2 and 3 or more.
 
-    The longest n-grams have their counts; shorter ones count the different characters before them.
-    """
+def model_arrays(folder: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The stored model, one pair of sorted arrays (hashes, log-probabilities) at a time."""
+    files, path = file_system(folder)
+    for info in files.get_file_info(FileSelector(path)):
+        if info.path.endswith(".parquet"):
+            with files.open_input_file(info.path) as source:
+                for batch in pq.ParquetFile(source).iter_batches(COUNTED_AT_ONCE):
+                    yield batch.column(0).to_numpy(), batch.column(1).to_numpy()
+
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.shares: list[HashedTable] = []  # by order from 1: discounted share of its context
-        self.rests: list[HashedTable] = []  # by order from 1: what a context leaves to shorter n-grams
-        for order in range(ORDER, 0, -1):
-            context = grams >> BITS
-            most = [max(1, int((counts == k).sum())) for k in (1, 2, 3, 4)]
-            y = most[0] / (most[0] + 2 * most[1])
-            discounts = np.array([0, *(min(k, max(0.1, k - (k + 1) * y * most[k] / most[k - 1])) for k in (1, 2, 3))])
-            cut = np.minimum(discounts[np.minimum(counts, 3)], counts)
-            contexts, place = np.unique(context, return_inverse=True)
-            total = np.bincount(place, counts)
-            self.shares.insert(0, HashedTable.of(grams, (counts - cut) / total[place]))
-            self.rests.insert(0, HashedTable.of(contexts, np.bincount(place, cut) / total))
-            grams, counts = np.unique(grams & ((1 << (BITS * (order - 1))) - 1), return_counts=True)
-
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """The log-probability of each n-gram's last character after the others."""
-        p = np.full(len(grams), 1 / (1 << BITS))
-        for order, (share, rest) in enumerate(zip(self.shares, self.rests), 1):
-            own = grams & ((1 << (BITS * order)) - 1)
-            p = share.get(own, 0) + rest.get(own >> BITS, 1) * p
-        return np.log(p)
+def log_probabilities(grams: np.ndarray, folder: str) -> np.ndarray:
+    """The stored log-probability of each of some different n-grams."""
+    hashes = gram_hashes(grams)
+    order = np.argsort(hashes)
+    hashes, found = hashes[order], np.full(len(grams), np.nan, np.float32)
+    for known, values in model_arrays(folder):
+        if len(known):
+            first, last = np.searchsorted(hashes, [known[0], known[-1]])
+            own = slice(first, last + 1)
+            at = np.minimum(np.searchsorted(known, hashes[own]), len(known) - 1)
+            found[order[own]] = np.where(known[at] == hashes[own], values[at], found[order[own]])
+    return found
 
 
 def repeated_words(words: Words, size: int = REPEAT_WORDS) -> np.ndarray:
@@ -132,27 +170,41 @@ def repeated_words(words: Words, size: int = REPEAT_WORDS) -> np.ndarray:
     return per_text(np.cumsum(depth[:-1]) > 0, words.first)
 
 
-def text_statistics(docs: DataFrame, model: KneserNey | None) -> DataFrame:
-    """doc_id, lang, the counts of the base rules, and the log-perplexity by character (null if empty)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def text_statistics(docs: DataFrame, model: str) -> DataFrame:
+    """doc_id, lang, the counts of the base rules, and the log-perplexity by character (null if empty).
+
+    `model` is the folder of a stored model of these documents.
+    """
+
+    def scored(held: list[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]):
+        grams = np.unique(np.concatenate([own for _, own, _, _ in held]))
+        values = log_probabilities(grams, model)
+        for columns, own, place, bounds in held:
+            known = values[np.searchsorted(grams, own)]
+            sums = np.concatenate([[0], np.cumsum(known[place], dtype=np.float64)])[bounds]
+            size = np.diff(bounds)
+            yield pa.record_batch(columns | {"log_perplexity": pa.array(-np.diff(sums) / np.maximum(size, 1), mask=size == 0)})
 
     def measure(batches):
-        known = np.full(1 << (BITS * ORDER), np.nan, np.float32)
+        held, size = [], 0
         for batch in batches:
             for part in chunks(batch):
                 words = find_words(part.column("text"))
-                grams, bounds = character_grams(words)
-                new = np.flatnonzero(np.bincount(grams, minlength=len(known)).astype(bool) & np.isnan(known))
-                known[new] = shared.value.log_probability(new)
-                sums = np.concatenate([[0], np.cumsum(known[grams], dtype=np.float64)])[bounds]
-                size = np.diff(bounds)
                 inside = ((words.data & 0xC0) != 0x80) & ~_SPACE[words.data]
                 lines = [[x for x in (t or b"").split(b"\n") if x.strip()] for t in part.column("text").cast(pa.binary()).to_pylist()]
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id"), "lang": part.column("lang"), "n_words": words.counts,
-                    "word_chars": per_text(inside, words.bounds), "n_symbols": per_text(_SYMBOL[words.data], words.bounds),
-                    "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64), "n_repeat_words": repeated_words(words),
-                    "log_perplexity": pa.array(-np.diff(sums) / np.maximum(size, 1), mask=size == 0)})
+                columns = {
+                    "doc_id": part.column("doc_id"), "lang": part.column("lang"), "n_words": pa.array(words.counts),
+                    "word_chars": pa.array(per_text(inside, words.bounds)), "n_symbols": pa.array(per_text(_SYMBOL[words.data], words.bounds)),
+                    "n_dup_lines": pa.array([len(x) - len(set(x)) for x in lines], pa.int64()), "n_repeat_words": pa.array(repeated_words(words))}
+                grams, bounds = character_grams(part.column("text"))
+                own, place = np.unique(grams, return_inverse=True)
+                held.append((columns, own, place.astype(np.int32), bounds))
+                size += len(grams)
+                if size > SCORED_AT_ONCE:
+                    yield from scored(held)
+                    held, size = [], 0
+        if held:
+            yield from scored(held)
 
     kinds = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", "lang")}
     schema = ", ".join(f"{c} {k}" for c, k in kinds.items()) + ", n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
@@ -169,8 +221,8 @@ def quality_verdicts(docs: DataFrame, band: float = BAND) -> DataFrame:
     short texts scatter more; their median counts as MIN_SPREAD at least. Null and empty texts
     fail; repeated rows are judged alike.
     """
-    counts = count_grams(docs).toArrow()
-    model = KneserNey(counts.column("gram").to_numpy(), counts.column("n").to_numpy())
+    model = shared_folder(docs.sparkSession, "language-model")
+    store_model(kneser_ney(count_grams(docs)), model)
     table = text_statistics(docs, model)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     table = checkpointed(table.withColumn("base_failed", failed))

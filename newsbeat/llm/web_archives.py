@@ -15,11 +15,10 @@ from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.llm.tables import shared_folder
+from newsbeat.llm.tables import file_system, shared_folder
 
 MIN_SHARED_BYTES = 100
 MOST_GAP = 1 << 16
@@ -29,12 +28,6 @@ _RECORD = "urn:x-page:"
 _END = b"\r\n\r\n"
 
 
-def file_system(uri: str) -> tuple[FileSystem, str]:
-    """The file system of a folder's path or address, and the path in it."""
-    scheme, colon, path = uri.partition(":")
-    return FileSystem.from_uri(f"file://{path}" if colon and scheme == "file" and not path.startswith("//") else uri)
-
-
 def record_bytes(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, written: str) -> bytes:
     """One record, compressed. A record that refers to another keeps its own headers but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()

@@ -190,18 +190,43 @@ def test_quality_statistics_and_verdict(docs, texts):
         assert not (row.kept and row.base_failed)
 
 
-def test_language_model_sums_to_one_and_junk_is_rejected(spark):
+def test_language_model_matches_plain_kneser_ney(spark):
+    texts = ["ABracadabra!", "Абракадабра 中文", "", "abba 😀", "cab cab cad"] * 3 + ["barb", "дар"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    plain = ["".join(chr(perplexity.folded(ord(c) & 0xFFFF)) for c in t) for t in texts]
+    assert plain[0] == "abracadabra." and plain[1] == "абракадабра 中文"
+    level = Counter(("\0\0\0" + t)[k : k + 4] for t in plain for k in range(len(t)))
+    models = []
+    for order in (4, 3, 2, 1):
+        most = [max(1, sum(n == k for n in level.values())) for k in (1, 2, 3, 4)]
+        y = most[0] / (most[0] + 2 * most[1])
+        cut = {g: min(min(n, 3), max(0.1, min(n, 3) - (min(n, 3) + 1) * y * most[min(n, 3)] / most[min(n, 3) - 1])) for g, n in level.items()}
+        total, rest = Counter(), Counter()
+        for g, n in level.items():
+            total[g[:-1]] += n
+            rest[g[:-1]] += cut[g]
+        models.append((level, cut, total, rest))
+        level = Counter(g[1:] for g in level)
+
+    def p(gram):
+        counts, cut, total, rest = models[4 - len(gram)]
+        return (counts[gram] - cut[gram]) / total[gram[:-1]] + rest[gram[:-1]] / total[gram[:-1]] * (p(gram[1:]) if len(gram) > 1 else 1 / 65536)
+
+    number = lambda gram: int.from_bytes(b"".join((ord(c) & 0xFFFF).to_bytes(2, "big") for c in gram), "big", signed=True)
+    got = {r.gram: r.p for r in perplexity.kneser_ney(perplexity.count_grams(docs)).collect()}
+    assert got == pytest.approx({number(g): p(g) for g in models[0][0]})
+
+
+def test_junk_and_shuffled_letters_are_rejected(spark):
     random = np.random.default_rng(1)
-    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
-    rows = [(i, "en", " ".join("".join(random.choice(syllables, 3)) for _ in range(80))) for i in range(200)]
-    rows.append((999, "en", " ".join(f"{k}%{k * k}zxq" for k in range(80))))
-    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
-    counts = perplexity.count_grams(docs).toPandas()
-    model = perplexity.KneserNey(counts.gram.to_numpy(), counts.n.to_numpy())
-    context = int(counts.gram[0]) >> perplexity.BITS << perplexity.BITS
-    assert np.exp(model.log_probability(context + np.arange(32))).sum() == pytest.approx(1, abs=1e-3)
-    kept = {r.doc_id: r.kept for r in perplexity.quality_verdicts(docs).collect()}
-    assert not kept.pop(999) and sum(kept.values()) >= 195
+    rows = []
+    for lang, first, second in (("en", "bdfgklmnprst", "aeiou"), ("ru", "бдгклмнпрст", "аеиоу")):
+        syllables = [a + b for a in first for b in second]
+        rows += [(len(rows) + k, lang, " ".join("".join(random.choice(syllables, 3)) for _ in range(80))) for k in range(200)]
+    shuffled = "".join(random.permutation(list(rows[-1][2])))
+    rows += [(998, "en", " ".join(f"{k}%{k * k}zxq" for k in range(80))), (999, "ru", " ".join(shuffled.split()))]
+    kept = {r.doc_id: r.kept for r in perplexity.quality_verdicts(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()}
+    assert not kept.pop(998) and not kept.pop(999) and sum(kept.values()) >= 390
 
 
 def test_toxicity_learns_words_that_mark_toxic_documents(spark):
