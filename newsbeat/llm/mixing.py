@@ -61,6 +61,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     rows are only numbered inside one such cell, so no source or size meets in one task.
     """
     size, bucket, before, rate, source_size, target, copies = (fresh_name(docs, c) for c in ("size", "mix_bucket", "mix_before", "mix_rate", "source_size", "target", "copies"))
+    cell = [fresh_name(docs, c) for c in ("cell_source", "cell_size", "cell_bucket")]
     columns = docs.columns
     sized = docs.withColumn(size, word_count(F.col("text"))).withColumn(bucket, F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)))
     cells = checkpointed(sized.groupBy("source", F.col(size).alias("n"), F.col(bucket).alias("b")).agg(F.count("*").alias("rows")))
@@ -73,11 +74,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     cells = checkpointed(
         cells.join(groups, F.col("source").eqNullSafe(F.col("group_source")) & (F.col("n") == F.col("group_n")))
         .join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-        .select(F.col("source").alias("cell_source"), F.col("n").alias("cell_n"), F.col("b").alias("cell_b"),
+        .select(*[F.col(c).alias(name) for c, name in zip(("source", "n", "b"), cell)],
                 (F.col("smaller") + F.col("inside")).alias(before), F.col("source_size").alias(source_size), F.col("target").alias(target)))
-    placed = sized.join(cells, [sized["source"].eqNullSafe(cells["cell_source"]), sized[size] == cells["cell_n"], sized[bucket] == cells["cell_b"]])
-    cell = Window.partitionBy("cell_source", "cell_n", "cell_b").orderBy(F.xxhash64("doc_id"), "doc_id")
-    place = F.col(before) + F.row_number().over(cell)
+    placed = sized.join(cells, [sized["source"].eqNullSafe(cells[cell[0]]), sized[size] == cells[cell[1]], sized[bucket] == cells[cell[2]]])
+    order = Window.partitionBy(*cell).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    place = F.col(before) + F.row_number().over(order)
     offset = F.pmod(F.xxhash64(F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     placed = placed.withColumn(before, place).withColumn(rate, F.when(F.col(source_size) > 0, F.col(target) / F.col(source_size)).otherwise(0.0))
     crossed = F.floor(F.col(before) * F.col(rate) + offset) - F.floor((F.col(before) - 1) * F.col(rate) + offset)

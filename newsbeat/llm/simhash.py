@@ -1,7 +1,7 @@
 """SimHash near-duplicates: documents whose 64-bit fingerprints differ in few bits.
 
-Fingerprints are dealt into shards by bands of bits. Two fingerprints within `radius` bits agree
-in at least one of radius + 1 bands, so every link lies inside a shard. Each shard becomes a
+Fingerprints are dealt into shards by blocks of bits, chosen so that two fingerprints within
+`radius` bits always share a shard, and few others do. Each shard becomes a
 BK-tree (children keyed by their Hamming distance to the parent), and a search follows only edges
 within the radius. Shard trees are built where their shard's rows are shuffled to, instead of being
 broadcast, since they grow with the corpus.
@@ -9,7 +9,7 @@ broadcast, since they grow with the corpus.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -94,13 +94,17 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def linked_fingerprints(prints: DataFrame, radius: int = RADIUS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Edges (src, dst) that connect all distinct fingerprints at most `radius` bits apart.
 
+    Fingerprints are cut into twice `radius` blocks. Of two that are linked, at least `radius` blocks are
+    equal, so there is a shard for each choice of that many blocks. With a radius of 3 a shard's
+    fingerprints agree in about 32 bits, which keeps shards small in large corpora.
     A shard with more than `slice_rows` fingerprints is cut into slices, and every pair of slices
     is searched by a task of its own, so no link is lost.
     """
-    bands = radius + 1
-    edge = [64 * k // bands for k in range(bands + 1)]
-    mask = lambda k: (1 << (edge[k + 1] - edge[k])) - 1
-    shards = F.array(*[F.struct(F.lit(k).cast("long").alias("band"), F.shiftrightunsigned("fingerprint", edge[k]).bitwiseAND(F.lit(mask(k))).alias("bits")) for k in range(bands)])
+    blocks = max(1, 2 * radius)
+    edge = [64 * k // blocks for k in range(blocks + 1)]
+    masks = [sum((1 << edge[k + 1]) - (1 << edge[k]) for k in chosen) for chosen in combinations(range(blocks), max(1, radius))]
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    shards = F.array(*[F.struct(F.lit(k).cast("long").alias("band"), F.col("fingerprint").bitwiseAND(F.lit(signed(mask)).cast("long")).alias("bits")) for k, mask in enumerate(masks)])
     rows = prints.select("fingerprint").distinct().select("fingerprint", F.explode(shards).alias("s")).select("s.band", "s.bits", "fingerprint")
     sizes = rows.groupBy("band", "bits").agg(F.count("*").alias("n")).filter("n > 1")
     slices = F.ceil(F.col("n") / slice_rows)

@@ -94,6 +94,15 @@ def test_unrelated_texts_with_one_id_or_none_stay(spark):
     assert sorted(r.text for r in kept) == sorted([first, second])
 
 
+def test_fingerprints_up_to_three_bits_apart_share_a_shard(spark):
+    random = np.random.default_rng(6)
+    base = random.integers(-(2**63), 2**63 - 1, 150)
+    values = [int(v) for v in base] + [int(v ^ np.int64(sum(1 << int(b) for b in random.choice(63, 1 + k % 4, replace=False)))) for k, v in enumerate(base)]
+    edges = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    got = {frozenset((r.src, r.dst)) for r in edges.collect()}
+    assert got == {frozenset((values[k], values[k + 150])) for k in range(150) if k % 4 < 3}
+
+
 def test_sliced_shards_lose_no_link(spark):
     values = [5 ^ (1 << a) ^ (1 << b) for a in range(12) for b in range(a)]
     prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
@@ -175,6 +184,8 @@ def test_mix_reaches_the_targets(spark):
 
 
 def test_mix_keeps_columns_and_odd_rows(docs):
+    clashing = docs.withColumnsRenamed({"lang": "cell_source", "block": "cell_size", "n_words": "mix_bucket"})
+    assert Counter(mixing.take_mix(clashing).collect()) == Counter(mixing.take_mix(docs).collect())
     assert mixing.mix_sources(docs).count() == len(TEXTS) + 1
     assert mixing.take_mix(docs).columns == docs.columns
 
