@@ -17,11 +17,11 @@ import inspect
 from pyspark.sql import DataFrame
 
 from newsbeat.plans import (article_job, coverage, entities, feed_quality, graphs, learning,
-                            loading, mention_job, sketches, trends)
+                            loading, mention_job, outlets, sketches, stories, trends)
 from newsbeat.session import build_session
 
 MODULES = [mention_job, article_job, trends, coverage, entities, feed_quality, loading, sketches,
-           graphs, learning]
+           graphs, learning, outlets, stories]
 
 
 def jobs() -> dict:

@@ -50,11 +50,11 @@ def source_daily_volume(spark: SparkSession, tables: str) -> DataFrame:
 def country_top_topics(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     """Per day and outlet country, the k names found in the most records of its sources.
 
-    The source dimension is a fixed list of outlets, so it is broadcast to the records.
+    Spark broadcasts the list of outlets if it is small enough.
     """
     countries = (news_sources(spark, tables).where(F.col("country").isNotNull())
                  .select("source_name", "country"))
-    recs = _records(spark, tables).join(F.broadcast(countries), "source_name")
+    recs = _records(spark, tables).join(countries, "source_name")
     counts = count_by(topics_of_records(recs, ["date", "country"]), ["date", "country", "topic"])
     return top_names(counts, ["date", "country"], k).select(
         "date", "country", F.col("rank").cast("int").alias("rank"), "topic", "count")

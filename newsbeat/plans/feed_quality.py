@@ -109,15 +109,14 @@ def _stripped(text: Column) -> Column:
 def unknown_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Sources of records missing from the source dimension, and whether a loose match exists.
 
-    The dimension is a fixed list of outlets and is broadcast; record counts are aggregated per
-    source before the lookups.
+    Record counts are aggregated per source before the lookups.
     """
     dim = news_sources(spark, tables).select("source_name")
     loose = dim.select(F.lower(_stripped(F.col("source_name"))).alias("_key")).distinct()
     counts = count_by(_record_lines(spark, tables).select(
         field(F.col("fields"), S.SOURCE).alias("source_name")), ["source_name"], "n_records")
-    unknown = counts.join(F.broadcast(dim), "source_name", "left_anti")
-    return (unknown.join(F.broadcast(loose.withColumn("loose_match", F.lit(True))),
+    unknown = counts.join(dim, "source_name", "left_anti")
+    return (unknown.join(loose.withColumn("loose_match", F.lit(True)),
                          F.lower(_stripped(F.col("source_name"))) == F.col("_key"), "left")
             .select("source_name", "n_records",
                     F.coalesce("loose_match", F.lit(False)).alias("loose_match")))
