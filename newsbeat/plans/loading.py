@@ -8,13 +8,14 @@ partitions of the feed files it loads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from newsbeat import schema as S
 from newsbeat.functions.fields import field
 from newsbeat.functions.names import record_names
 from newsbeat.functions.paths import (ARTICLE_FILES, MENTION_FILES, batch_day_of_path,
                                       batch_time_of_path, matches_glob)
+from newsbeat.functions.stamps import stamp_day
 from newsbeat.operators.counting import count_by
 from newsbeat.operators.ranking import global_positions
 from newsbeat.operators.records import integer_or_null, parse_once, split_lines
@@ -76,15 +77,30 @@ def run_ingest(spark: SparkSession, lines: DataFrame, records_path: str,
 
 # --- Upserts -------------------------------------------------------------------------------
 
-def deliveries_of(lines: DataFrame, n_buckets: int = 64) -> DataFrame:
-    """One row per record line: the fields the record table keeps, its batch and key bucket."""
+# Given as text, so that Spark doesn't take the group's name for a number.
+DELIVERIES_SCHEMA = ("record_id STRING, event_time TIMESTAMP, source_name STRING, all_names STRING, batch_at TIMESTAMP, "
+                     "file_path STRING, line_no BIGINT, record_group STRING, source_file STRING")
+
+
+def record_group(record_id: Column, n_other: int = 64) -> Column:
+    """The partition of the record tables that an id belongs to.
+
+    A record id starts with the stamp of the batch that first brought it, so ids are kept by that
+    stamp's day: a batch of news touches one or two days, however many years are stored. Ids without
+    a valid stamp are dealt into `n_other` further groups.
+    """
+    day = F.date_format(stamp_day(F.left(record_id, F.lit(14))), "yyyyMMdd")
+    return F.coalesce(day, F.format_string("other-%d", F.pmod(F.xxhash64(record_id), F.lit(n_other))))
+
+
+def deliveries_of(lines: DataFrame) -> DataFrame:
+    """One row per record line: the fields the record table keeps, and its batch."""
     recs = feed_records(select_files(lines, ARTICLE_FILES))
     f = F.col("fields")
     return recs.select(
         field(f, S.RECORD_ID).alias("record_id"), "event_time",
         field(f, S.SOURCE).alias("source_name"), _text(field(f, S.ALL_NAMES)).alias("all_names"),
-        batch_time_of_path(F.col("file_path")).alias("batch_at"), "file_path", "line_no",
-        F.pmod(F.xxhash64(field(f, S.RECORD_ID)), F.lit(n_buckets)).cast("int").alias("bucket"))
+        batch_time_of_path(F.col("file_path")).alias("batch_at"), "file_path", "line_no")
 
 
 def current_records(deliveries: DataFrame) -> DataFrame:
@@ -103,20 +119,25 @@ def upsert_feed_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_upsert(spark: SparkSession, batch_lines: DataFrame, deliveries_path: str,
-               records_path: str, n_buckets: int = 64) -> None:
+               records_path: str) -> None:
     """Merge a batch of feed lines into the keyed record table at `records_path`.
 
-    The deliveries table keeps every delivered record line, in partitions of its feed file, and is
-    never rewritten beyond the files of the batch. The record table is derived from it: the hash
-    buckets of record ids that the batch touches are computed anew, so a rerun repairs a run that
-    stopped at any point and a batch merged twice changes nothing.
+    The deliveries table keeps every delivered record line, by group of record ids and feed file. The
+    record table is derived from it: only the groups that the batch touches are read and computed
+    anew, so a rerun repairs a run that stopped at any point and a batch merged twice changes nothing.
     """
-    new = deliveries_of(batch_lines, n_buckets)
-    _write_by_file(new, deliveries_path)
-    touched = new.select("bucket").distinct()
-    stored = spark.read.parquet(deliveries_path).join(F.broadcast(touched), "bucket", "left_semi")
-    records = current_records(stored).withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(n_buckets)).cast("int"))
-    replace_partitions(records, records_path, "bucket")
+    new = deliveries_of(batch_lines).withColumn("record_group", record_group(F.col("record_id")))
+    _write_by_file(new, deliveries_path, "record_group")
+    # One value for each day in the batch's ids, for Spark to skip all other partitions.
+    touched = [row[0] for row in new.select("record_group").distinct().collect()]
+    if touched:
+        replace_partitions(grouped_records(spark, deliveries_path, touched), records_path, "record_group")
+
+
+def grouped_records(spark: SparkSession, deliveries_path: str, groups: list[str]) -> DataFrame:
+    """The current records of some groups of the deliveries table, with their `record_group`."""
+    stored = spark.read.schema(DELIVERIES_SCHEMA).parquet(deliveries_path).where(F.col("record_group").isin(groups))
+    return current_records(stored).withColumn("record_group", record_group(F.col("record_id")))
 
 
 # --- Restartable incremental counts ---------------------------------------------------------

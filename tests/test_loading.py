@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from newsbeat.plans import loading
 from newsbeat.sources.feed_table import feed_lines
 from tests.conftest import assert_same_rows, data_dir
+from tests.feedrows import line, write_tables
 
 
 def test_ingest_rerun_replaces_instead_of_duplicating(spark, scratch):
@@ -37,14 +40,34 @@ def test_upsert_batch_by_batch_equals_one_merge_and_reruns_change_nothing(spark,
         chunk = batches[i:i + step]
         batch = lines.where(F.substring(F.substring_index("file_path", "/", -1), 1, 14)
                             .isin(chunk))
-        loading.run_upsert(spark, batch, dpath, rpath, n_buckets=8)
+        loading.run_upsert(spark, batch, dpath, rpath)
         if i == 0:
-            loading.run_upsert(spark, batch, dpath, rpath, n_buckets=8)
+            loading.run_upsert(spark, batch, dpath, rpath)
     want = loading.upsert_feed_records(spark, tables)
     got = spark.read.parquet(rpath).select(*want.columns)
     assert_same_rows(got.collect(), want.collect())
 
 
+def test_upsert_reads_and_rewrites_only_the_days_of_the_batch(spark, scratch):
+    # Made-up files of two days; the second batch brings a record of the first day again.
+    first = {"n0/20150218000000.gkg.csv": [line("20150218000000-1", "20150218000000", "A,1"), line("odd id", "20150218000000", "A,1")]}
+    second = {"n0/20150219000000.gkg.csv": [line("20150219000000-1", "20150219000000", "B,1")]}
+    third = {"n0/20150219001500.gkg.csv": [line("20150219000000-1", "20150219000000", "C,1")]}
+    deliveries, records = f"{scratch}/deliveries", f"{scratch}/records"
+    written = {}
+    for n, files in enumerate((first, second, third)):
+        tables = write_tables(f"{scratch}/tables-{n}", files)
+        loading.run_upsert(spark, feed_lines(spark, tables), deliveries, records)
+        written[n] = {path.parent.name: path.name for path in Path(records).glob("*/part-*.parquet")}
+    old = {"record_group=20150218", *(g for g in written[0] if "other" in g)}
+    assert len(old) == 2 and all(written[0][g] == written[2][g] for g in old)
+    assert written[1]["record_group=20150219"] != written[2]["record_group=20150219"]
+    found = {r.record_id: (r.all_names, r.n_deliveries) for r in spark.read.parquet(records).collect()}
+    assert found == {"20150218000000-1": ("A,1", 1), "odd id": ("A,1", 1), "20150219000000-1": ("C,1", 2)}
+    plan = loading.grouped_records(spark, deliveries, ["20150219"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(record_group" in plan
+
+
 def test_incremental_counts_restart_processes_each_file_once(spark, scratch):
     tables = data_dir("sf0.01")
     counts, log = f"{scratch}/counts", f"{scratch}/log"
