@@ -16,12 +16,12 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from newsbeat.plans import (article_job, coverage, entities, feed_quality, graphs, learning,
-                            loading, mention_job, outlets, sketches, stories, trends)
+from newsbeat.plans import (article_job, coverage, editorial, entities, feed_quality, graphs, learning,
+                            loading, mention_job, outlets, places, sketches, stories, trends)
 from newsbeat.session import build_session
 
 MODULES = [mention_job, article_job, trends, coverage, entities, feed_quality, loading, sketches,
-           graphs, learning, outlets, stories]
+           graphs, learning, outlets, stories, places, editorial]
 
 
 def jobs() -> dict:

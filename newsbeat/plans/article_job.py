@@ -18,7 +18,7 @@ from newsbeat.functions.stamps import stamp_day
 from newsbeat.operators.counting import count_by
 from newsbeat.operators.ranking import global_positions, top_names
 from newsbeat.operators.records import article_records, raw_record_fields as _raw_fields
-from newsbeat.operators.records import split_lines
+from newsbeat.operators.records import split_lines, typed_records, with_valid_day
 from newsbeat.operators.reports import json_array_text, nest_topic_counts, with_row_json
 from newsbeat.operators.topics import explode_mentions, explode_record_topics
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE, STAMP_OK
@@ -127,29 +127,34 @@ def topic_counts_sorted(spark: SparkSession, tables: str) -> DataFrame:
     return ranked.select("position", "date", "topic", "count").orderBy("position")
 
 
-def _write_article_report(records: DataFrame, output: str, k: int, drop_empty: bool) -> DataFrame:
-    counts = count_by(topics_of_records(records, ["date"], drop_empty), ["date", "topic"])
-    report = json_array_text(article_report(top_articles(counts, k)))
+def _write_article_report(lines: DataFrame, output: str, k: int, drop_empty: bool, strict: bool, quote: str) -> DataFrame:
+    if quote:
+        records = with_valid_day(typed_records(lines, quote), "day", "DATE", strict).select(F.col("day").alias("date"), "AllNames")
+        topics = explode_record_topics(records, F.col("AllNames"), ["date"], drop_empty)
+    else:
+        topics = topics_of_records(article_records(lines, strict), ["date"], drop_empty)
+    report = json_array_text(article_report(top_articles(count_by(topics, ["date", "topic"]), k)))
     write_single_text_file(report, output)
     return report
 
 
 def run_article_job(spark: SparkSession, tables: str, output: str, k: int = TOP_K,
-                    drop_empty: bool = True, strict: bool = False) -> DataFrame:
+                    drop_empty: bool = True, strict: bool = False, quote: str = "") -> DataFrame:
     """Compute the article report from the feed table and write it as one JSON array file.
 
-    `drop_empty=False` counts the empty name too, and `strict` fails on a record without a valid
-    day.
+    `drop_empty=False` counts the empty name too, `strict` fails on a record without a valid day, and
+    `quote='"'` reads quoted fields as the mention job does.
     """
-    return _write_article_report(feed_records(feed_lines(spark, tables), strict), output, k, drop_empty)
+    lines = select_files(feed_lines(spark, tables), ARTICLE_FILES)
+    return _write_article_report(lines, output, k, drop_empty, strict, quote)
 
 
 def run_article_job_on_files(spark: SparkSession, feed_glob: str, output: str,
                              k: int = TOP_K, drop_empty: bool = True,
-                             strict: bool = False) -> DataFrame:
+                             strict: bool = False, quote: str = "") -> DataFrame:
     """The same job over raw feed files, e.g. `feed_glob='/feeds/*/*.gkg.csv'`."""
-    lines = read_feed_text(spark, feed_glob)
-    return _write_article_report(article_records(lines, strict), output, k, drop_empty)
+    lines = read_feed_text(spark, feed_glob).withColumn("line_no", F.lit(None).cast("long"))
+    return _write_article_report(lines, output, k, drop_empty, strict, quote)
 
 
 # Reference SQL (DuckDB over the feed tables as views) for the jobs above.

@@ -1,5 +1,5 @@
 """Feed quality audits: malformed lines, re-delivered records, repeated lines, late records,
-unknown sources, names differing only in form, and irregular name lists.
+unknown sources, names differing only in form, irregular name lists, and outages of collectors.
 
 A line is checked in this order under the plain reading (tab split, quotes as text): fewer than
 24 fields ('too_few_fields'), a stamp that is not exactly 14 digits forming a valid date-time
@@ -17,10 +17,13 @@ from newsbeat.functions.paths import ARTICLE_FILES, batch_time_of_path, matches_
 from newsbeat.functions.stamps import stamp_time
 from newsbeat.functions.text import folded
 from newsbeat.operators.counting import count_by
-from newsbeat.operators.records import integer_or_null, split_lines
+from newsbeat.operators.graph import checkpointed
+from newsbeat.operators.records import article_records, integer_or_null, split_lines
 from newsbeat.plans.article_job import feed_records, topics_of_records
 from newsbeat.plans.feed_sql import ARTICLE_RECORDS_CTE, STAMP_OK
-from newsbeat.sources.feed_table import feed_lines, news_sources, select_files
+from newsbeat.sources.feed_table import feed_files, feed_lines, news_sources, select_files
+
+BATCH_MINUTES = 15
 
 
 def line_check(fields_col: str = "fields", n_col: str = "n_fields"):
@@ -157,6 +160,42 @@ def empty_name_report(spark: SparkSession, tables: str) -> DataFrame:
             ("empty_names", "n_empty_names"), ("no_offset", "n_no_offset")]])
 
 
+def collector_of(path: Column) -> Column:
+    """The folder a feed file lies in, '' without one."""
+    return F.regexp_extract(path, "(?s)^(.*)/", 1)
+
+
+def feed_outages(spark: SparkSession, tables: str, minutes: int = BATCH_MINUTES) -> DataFrame:
+    """The stretches in which a collector delivered no batch, and how much of the news came later.
+
+    An outage and the records that fall into it meet by collector and day, so that neither all of a
+    collector's records nor all its outages are brought together. Only records older than their own
+    batch can belong to an outage; the others are left out before anything is shuffled.
+    """
+    day = lambda at: F.floor(F.unix_seconds(at) / 86400)
+    lines = select_files(feed_lines(spark, tables), ARTICLE_FILES).select(
+        collector_of(F.col("file_path")).alias("collector"), batch_time_of_path(F.col("file_path")).alias("batch_at"), "file_path", "line_no", "line")
+    batches = lines.where(F.col("batch_at").isNotNull()).select("collector", "batch_at").distinct()
+    following = F.lead("batch_at").over(Window.partitionBy("collector").orderBy("batch_at"))
+    gaps = batches.withColumn("first_after", following).where(F.unix_seconds("first_after") - F.unix_seconds("batch_at") > minutes * 60)
+    gaps = checkpointed(gaps.withColumnRenamed("batch_at", "last_before"))
+    days = gaps.withColumn("day", F.explode(F.sequence(day(F.col("last_before")), day(F.col("first_after")))))
+
+    late = article_records(lines).where(F.col("event_time") < F.col("batch_at"))
+    late = late.groupBy("collector", F.col("event_time").alias("at"), "batch_at").agg(F.count(F.lit(1)).alias("n"))
+    listed = select_files(feed_files(spark, tables), ARTICLE_FILES).groupBy(
+        collector_of(F.col("file_path")).alias("collector"), F.col("batch_at").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    found = late.withColumn("listed", F.lit(False)).unionByName(listed.withColumn("listed", F.lit(True)).withColumn("batch_at", F.lit(None).cast("timestamp")))
+    missed = found.withColumn("day", day(F.col("at"))).join(days, ["collector", "day"]).where(
+        (F.col("at") > F.col("last_before")) & (F.col("at") < F.col("first_after")) & (F.col("listed") | (F.col("batch_at") >= F.col("first_after"))))
+    sums = missed.groupBy("collector", "last_before").agg(
+        F.sum(F.when(F.col("listed"), F.col("n"))).alias("n_listed"), F.sum(F.when(~F.col("listed"), F.col("n"))).alias("n_recovered"),
+        F.max("batch_at").alias("recovered_until"))
+    return gaps.join(sums, ["collector", "last_before"], "left").select(
+        "collector", "last_before", "first_after", F.coalesce("n_listed", F.lit(0)).alias("n_listed"),
+        F.coalesce("n_recovered", F.lit(0)).alias("n_recovered"), "recovered_until")
+
+
 # Reference SQL (DuckDB over the feed tables as views) for the jobs above.
 _SPLIT_ALL = """SELECT file_path, line_no, line, string_split(line, chr(9)) AS f FROM gkg_lines"""
 _REASON = """CASE WHEN len(f) < 24 THEN 'too_few_fields'
@@ -225,3 +264,23 @@ SELECT date, count(*) AS n_records,
   CAST(coalesce(sum(CASE WHEN f[24] <> '' THEN len(list_filter(string_split(f[24], ';'),
        lambda e: e <> '' AND NOT contains(e, ','))) ELSE 0 END), 0) AS BIGINT) AS n_no_offset
 FROM recs GROUP BY date"""
+
+FEED_OUTAGES_SQL = "WITH " + ARTICLE_RECORDS_CTE + """, b AS (
+  SELECT DISTINCT regexp_extract(file_path, '^(.*)/', 1) AS collector, substr(regexp_extract(file_path, '[^/]*$'), 1, 14) AS stamp FROM plain
+), t AS (
+  SELECT collector, timezone('UTC', strptime(stamp, '%Y%m%d%H%M%S')) AS batch_at FROM b WHERE """ + STAMP_OK.format(s="stamp") + """
+), o AS (
+  SELECT collector, batch_at AS last_before, lead(batch_at) OVER (PARTITION BY collector ORDER BY batch_at) AS first_after FROM t
+  QUALIFY first_after - batch_at > INTERVAL 15 MINUTE
+), r AS (
+  SELECT regexp_extract(file_path, '^(.*)/', 1) AS collector, event_time,
+         timezone('UTC', try_strptime(substr(regexp_extract(file_path, '[^/]*$'), 1, 14), '%Y%m%d%H%M%S')) AS batch_at FROM recs
+)
+SELECT collector, last_before, first_after,
+       (SELECT count(*) FROM feed_files f WHERE ends_with(file_path, '.gkg.csv') AND regexp_extract(file_path, '^(.*)/', 1) = o.collector
+        AND f.batch_at > last_before AND f.batch_at < first_after) AS n_listed,
+       (SELECT count(*) FROM r WHERE r.collector = o.collector AND r.batch_at >= first_after
+        AND event_time > last_before AND event_time < first_after) AS n_recovered,
+       (SELECT max(r.batch_at) FROM r WHERE r.collector = o.collector AND r.batch_at >= first_after
+        AND event_time > last_before AND event_time < first_after) AS recovered_until
+FROM o"""

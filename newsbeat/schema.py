@@ -18,6 +18,8 @@ RECORD_ID = 0
 STAMP = 1
 COLLECTION = 2
 SOURCE = 3
+URL = 4
+COUNTS = 5
 THEMES = 7
 LOCATIONS = 9
 PERSONS = 11
@@ -28,6 +30,7 @@ TONE = 15
 SCORES = 17
 ALL_NAMES = 23
 TRANSLATION = 25
+EXTRAS = 26
 
 # A record needs every field up to and including the name list.
 MIN_RECORD_FIELDS = ALL_NAMES + 1

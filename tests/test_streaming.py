@@ -8,6 +8,7 @@ import pandas as pd
 
 from newsbeat.plans import article_job, mention_job
 from newsbeat.streaming import feed_stream as fs
+from newsbeat.streaming.breaking_topics import start_breaking_topics
 from tests.conftest import assert_same_rows
 from tests.feedrows import line, write_tables
 
@@ -94,3 +95,18 @@ def test_watermarked_hours_are_emitted_once(spark, scratch):
     # The last record, at 00:15, closes the hour before midnight; the hour after it stays open.
     got = {(str(r.hour), r.topic, r["count"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {("2015-02-18 23:00:00", name, n) for name, n in (("A", 1), ("B", 2), ("C", 2), ("D", 1))}
+
+
+def test_each_breaking_story_is_reported_once_across_restarts(spark, scratch):
+    # Made-up batches: name A gets its fifth source after a restart, goes on, falls silent and breaks again.
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    sources = [("20150218000000", "ab"), ("20150218001500", "bcd"), ("20150218003000", "eea"), ("20150218004500", "fghij"),
+               ("20150219004500", "vwxyz"), ("20150220010000", "abcde"), ("20150223000000", "k")]
+    for i, (stamp, names) in enumerate(sources):
+        _stage(feed, [(f"n0/{stamp}.gkg.csv", [line(f"r{i}{k}", stamp, "A,1;B,1" if s == "k" else "A,1", s) for k, s in enumerate(names)])], i)
+        if i % 2:
+            start_breaking_topics(spark, feed, f"{scratch}/ckpt", out, once=True).awaitTermination()
+    start_breaking_topics(spark, feed, f"{scratch}/ckpt", out, files_per_trigger=3, once=True).awaitTermination()
+    got = sorted((r.topic, str(r.start_at), str(r.alert_at), r.n_records) for r in spark.read.parquet(out).collect())
+    # Exactly a day without the name is no silence; a quarter of an hour more is.
+    assert got == [("A", "2015-02-18 00:00:00", "2015-02-18 00:30:00", 8), ("A", "2015-02-20 01:00:00", "2015-02-20 01:00:00", 5)]
