@@ -1,20 +1,22 @@
-"""Similarity joins that find all similar rows without comparing every pair.
+"""Similarity joins that find all similar rows.
 
 * `similar_sets` joins sets whose shared members make up a given part of all their members. Members are
   ordered from rare to frequent: two similar sets must share one of their first few, so only sets that
   meet there are compared, and only where their sizes and the places of that member still allow it.
-* `most_similar` finds the k nearest others by cosine. What rare features alone add up to is a lower
-  bound for the k-th best; only features that a better one can't do without are then looked up.
+* `most_similar` finds the k nearest others by cosine. Items are compared block by block, so that the
+  many products of frequent features are summed where they arise and never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from newsbeat.operators.graph import checkpointed
-from newsbeat.operators.ranking import global_positions
+from newsbeat.operators.ranking import global_positions, top_k_exact
 
 RARE = 100
+BLOCK_ITEMS = 1000
+LEAST_BLOCKS = 8
 
 
 def numbered_members(rows: DataFrame, member: str) -> DataFrame:
@@ -44,53 +46,56 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     return found.where(shared >= needed).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
-def _products(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Sums of the products of weights for rows of `left` (item) and `right` (other) that meet on `keys`."""
-    met = left.join(right, keys).where(F.col("item") != F.col("other"))
-    return met.groupBy("item", "other").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("dot"))
+def _joined_in_place(df: DataFrame) -> DataFrame:
+    """Checkpoint `df`; its joins keep rows where they are if those are dealt by some of the joined columns."""
+    conf, key = df.sparkSession.conf, "spark.sql.requireAllClusterKeysForCoPartition"
+    every = conf.get(key)
+    conf.set(key, "false")
+    try:
+        return checkpointed(df)
+    finally:
+        conf.set(key, every)
 
 
-def most_similar(profiles: DataFrame, k: int, digits: int = 9, rare: int = RARE) -> DataFrame:
+def most_similar(profiles: DataFrame, k: int, digits: int = 9, rare: int = RARE, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The k items most similar to each item: item, rank, other, similarity.
 
     `profiles` has item, feature and value (above 0), one row for each pair. Similarity is the cosine
     rounded to `digits` decimals; ties go to the smaller name, and items without a common
-    feature are not similar. The result is exact:
-
-    1. Features that at most `rare` items have give each pair a part of its cosine. The k-th largest
-       is a bound that the true k best reach.
-    2. An item's features are taken from rare to frequent, until what is left is shorter than the
-       bound. Whoever reaches the bound shares one of those taken, so the most frequent features
-       are looked up for few items only.
-    3. The candidates that can still reach the bound are compared in full.
+    feature are not similar. The result is exact.
+
+    Items are dealt into blocks, and each pair of blocks is compared in one place: a profile is sent
+    there once for each block, and the products of two items are summed where they arise. So what is
+    shuffled grows with the profiles, not with the pairs of items that share a feature. Features that at
+    most `rare` items have are sent only to blocks that hold them.
     """
-    slack = 10.0 ** -digits
-    norms = profiles.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_norm"))
-    spread = checkpointed(profiles.groupBy("feature").agg(F.count(F.lit(1)).alias("holders")))
-    weights = checkpointed(profiles.join(norms, "item").join(spread, "feature")
-                           .select("item", "feature", (F.col("value") / F.col("_norm")).alias("weight"), "holders"))
-    others = weights.select(F.col("item").alias("other"), "feature", F.col("weight").alias("other_weight"))
-
-    few = weights.where(F.col("holders") <= rare)
-    parts = _products(few, others, ["feature"])
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("dot")))
-    bounds = parts.withColumn("_place", place).where(F.col("_place") == k).select("item", (F.col("dot") - slack).alias("bound"))
-    bounds = checkpointed(bounds)
-
-    # The length of a profile without its rarer features; summed by number of holders first, as one
-    # item may have very many features.
-    levels = weights.groupBy("item", "holders").agg(F.sum(F.col("weight") * F.col("weight")).alias("_square"))
-    upwards = Window.partitionBy("item").orderBy(F.desc("holders"))
-    levels = levels.select("item", "holders", F.sqrt(F.sum("_square").over(upwards)).alias("rest"))
-    levels = levels.join(bounds, "item", "left").where(F.col("bound").isNull() | (F.col("rest") + slack >= F.col("bound")))
-    taken = weights.join(levels.select("item", "holders", "bound"), ["item", "holders"])
-    left_out = (1 - F.least(F.lit(1.0), F.sum(F.col("weight") * F.col("weight"))))
-    short = taken.groupBy("item").agg(F.sqrt(left_out).alias("left_out"), F.first("bound").alias("bound"))
-    candidates = _products(taken, others, ["feature"]).join(short, "item")
-    candidates = candidates.where(F.col("bound").isNull() | (F.col("dot") + F.col("left_out") + slack >= F.col("bound")))
-    pairs = checkpointed(candidates.select("item", "other"))
-
-    full = _products(pairs.join(weights.drop("holders"), "item"), others, ["other", "feature"])
-    full = full.select("item", "other", F.round("dot", digits).alias("similarity")).where(F.col("similarity") > 0)
-    order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.asc("other"))
-    return full.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item", "rank", "other", "similarity")
+    sizes = profiles.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_norm"))
+    items = global_positions(sizes, [F.asc("item")], "id")
+    blocks = max(LEAST_BLOCKS, -(-items.count() // block_items))
+    items = checkpointed(items.withColumn("block", F.pmod("id", F.lit(blocks)).cast("int")))
+    rows = checkpointed(profiles.join(items, "item").select("id", "block", "feature", (F.col("value") / F.col("_norm")).alias("weight")))
+    # A feature of one item adds to no pair.
+    features = rows.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"), F.collect_set("block").alias("_blocks")).where(F.col("_n") > 1)
+    features = checkpointed(features.select("feature", F.monotonically_increasing_id().alias("place"), F.when(F.col("_n") <= rare, F.col("_blocks")).alias("at")))
+    weights = checkpointed(rows.join(features, "feature").select("id", "block", "place", "weight", "at"))
+
+    block, every = F.col("block"), F.sequence(F.lit(0), F.lit(blocks - 1))
+    at = F.coalesce("at", every)
+    left = weights.select(F.col("id").alias("a"), "place", F.col("weight").alias("weight_a"),
+                          block.alias("block_a"), F.explode(F.filter(at, lambda other: other >= block)).alias("block_b"))
+    right = weights.select(F.col("id").alias("b"), "place", F.col("weight").alias("weight_b"),
+                           F.explode(F.filter(at, lambda other: other <= block)).alias("block_a"), block.alias("block_b"))
+    # Dealt by their blocks alone, rows meet and are summed without another shuffle.
+    places = blocks * (blocks + 1) // 2
+    met = left.repartition(places, "block_a", "block_b").join(
+        right.repartition(places, "block_a", "block_b").hint("merge"), ["block_a", "block_b", "place"])
+    met = met.where((F.col("block_a") != F.col("block_b")) | (F.col("a") < F.col("b")))
+    dots = met.groupBy("block_a", "block_b", "a", "b").agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"))
+    pairs = dots.select("a", "b", F.round("dot", digits).alias("similarity")).where(F.col("similarity") > 0)
+    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"), "similarity")
+
+    # Items are numbered in the order of their names, so ties can be settled by number.
+    best = _joined_in_place(top_k_exact(both.select("p.a", "p.b", "similarity"), ["a"], k, [F.desc("similarity"), F.asc("b")]))
+    names = items.select(F.col("id").alias("a"), "item")
+    others = items.select(F.col("id").alias("b"), F.col("item").alias("other"))
+    return best.join(names, "a").join(others, "b").select("item", "rank", "other", "similarity")

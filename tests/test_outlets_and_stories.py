@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from newsbeat.operators import similarity
 from newsbeat.operators.similarity import most_similar, numbered_members, similar_sets
 from newsbeat.plans import outlets, stories
 from tests.feedrows import line, write_tables
@@ -47,6 +48,15 @@ def test_most_similar_are_the_best_of_all(spark, rare):
     assert all(got[k][1] == pytest.approx(want[k][1], abs=2e-9) for k in want)
 
 
+def test_products_of_similar_items_are_summed_before_any_shuffle(spark, monkeypatch):
+    plans, keep = [], similarity.checkpointed
+    monkeypatch.setattr(similarity, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    rows = [(f"s{k}", f, 1.0 + k) for k in range(12) for f in range(k % 3, 40)]
+    assert most_similar(spark.createDataFrame(rows, "item string, feature long, value double"), 3, block_items=1).count() == 36
+    cut, joined = plans[-1].index("Partial", plans[-1].index("WindowGroupLimit")), plans[-1].index("SortMergeJoin [block_a")
+    assert cut < joined and "Exchange" not in plans[-1][cut:joined]
+
+
 def test_copies_of_copies_form_one_group(spark, scratch):
     names = [f"N{k},1" for k in range(12)]
     files = {"a/20240304001500.gkg.csv": [line("1", "20240304120000", ";".join(names[:10])), line("2", "20240304110000", ";".join(names[1:11]), "b.example"),
