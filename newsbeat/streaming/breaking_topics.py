@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,6 +18,7 @@ from newsbeat.streaming.feed_stream import feed_stream
 
 SOURCES = 5
 SILENCE_HOURS = 24
+NAME_GROUPS = 512
 
 
 def breaking_topics(rows: DataFrame, n_sources: int = SOURCES, silence_hours: int = SILENCE_HOURS) -> DataFrame:
@@ -30,39 +32,44 @@ def breaking_topics(rows: DataFrame, n_sources: int = SOURCES, silence_hours: in
     silence = silence_hours * 3600
 
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        batches: dict[int, list] = {}
-        for frame in frames:
-            for at, sources in frame.groupby("at")["source_name"]:
-                batch = batches.setdefault(int(at), [0, set()])
-                batch[0] += len(sources)
-                # n_sources of them are enough to break any story.
-                batch[1].update(sources.unique()[:n_sources] if len(batch[1]) < n_sources else ())
-        start, last, count, known, broke = state.get if state.exists else (None, None, 0, [], False)
+        stories = json.loads(state.get[0]) if state.exists else {}
+        batches: dict[tuple, list] = {}
+        for frame in frames if not state.hasTimedOut else ():
+            for at, topic, source in zip(frame["at"].tolist(), frame["topic"].tolist(), frame["source_name"].tolist()):
+                batch = batches.setdefault((at, topic), [0, set()])
+                batch[0] += 1
+                if len(batch[1]) < n_sources:  # so many are enough to break any story
+                    batch[1].add(source)
         alerts = []
-        for at in sorted(batches):
+        for at, topic in sorted(batches):
+            start, last, count, known, broke = stories.get(topic, (None, None, 0, [], False))
             if last is None or at - last > silence:
                 start, count, known, broke = at, 0, [], False
             last = at if last is None else max(last, at)
-            if broke:
-                continue
-            count += batches[at][0]
-            known = sorted({*known, *batches[at][1]})
-            if len(known) >= n_sources:
-                broke, known = True, []
-                alerts.append((key[0], start, at, count))
-        state.update((start, last, count, known, broke))
-        state.setTimeoutTimestamp((last + silence + 1) * 1000)
+            if not broke:
+                n_records, sources = batches[at, topic]
+                count += n_records
+                known = sorted({*known, *sources})
+                if len(known) >= n_sources:
+                    broke, known = True, []
+                    alerts.append((topic, start, at, count))
+            stories[topic] = (start, last, count, known, broke)
+        forgotten = lambda last: (last + silence + 1) * 1000
+        stories = {topic: story for topic, story in stories.items() if forgotten(story[1]) > state.getCurrentWatermarkMs()}
+        if stories:
+            state.update((json.dumps(stories),))
+            state.setTimeoutTimestamp(forgotten(min(story[1] for story in stories.values())))
+        elif state.exists:
+            state.remove()
         if alerts:
             yield pd.DataFrame(alerts, columns=["topic", "start", "alert", "n_records"])
 
     # Names are forgotten a whole silence later than needed, so that a batch that comes late still counts.
     timed = rows.withWatermark("batch_at", f"{silence_hours} hours").withColumn("at", F.unix_seconds("batch_at"))
-    alerts = timed.groupBy("topic").applyInPandasWithState(
-        follow, "topic string, start long, alert long, n_records long",
-        "start long, last long, count long, known array<string>, broke boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    # Each call of `follow` costs far more than a name's few rows, so names are followed in groups.
+    grouped = timed.withColumn("names", F.pmod(F.xxhash64("topic"), F.lit(NAME_GROUPS))).groupBy("names")
+    alerts = grouped.applyInPandasWithState(
+        follow, "topic string, start long, alert long, n_records long", "stories string", "append", GroupStateTimeout.EventTimeTimeout)
     return alerts.select("topic", F.timestamp_seconds("start").alias("start_at"), F.timestamp_seconds("alert").alias("alert_at"), "n_records")
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 
 from newsbeat.plans import article_job, mention_job
 from newsbeat.streaming import feed_stream as fs
-from newsbeat.streaming.breaking_topics import start_breaking_topics
+from newsbeat.streaming.breaking_topics import NAME_GROUPS, start_breaking_topics
 from tests.conftest import assert_same_rows
 from tests.feedrows import line, write_tables
 
@@ -110,3 +110,13 @@ def test_each_breaking_story_is_reported_once_across_restarts(spark, scratch):
     got = sorted((r.topic, str(r.start_at), str(r.alert_at), r.n_records) for r in spark.read.parquet(out).collect())
     # Exactly a day without the name is no silence; a quarter of an hour more is.
     assert got == [("A", "2015-02-18 00:00:00", "2015-02-18 00:30:00", 8), ("A", "2015-02-20 01:00:00", "2015-02-20 01:00:00", 5)]
+
+
+def test_names_are_followed_in_groups(spark, scratch):
+    # Made-up names: 1,500 in one batch, two of them told by five sources.
+    names = ";".join(f"N{k},1" for k in range(1500))
+    _stage(f"{scratch}/feed", [("n0/20150218000000.gkg.csv", [line(f"r{s}", "20150218000000", "N7,1;N8,1" if s != "a" else names, s) for s in "abcde"])], 0)
+    query = start_breaking_topics(spark, f"{scratch}/feed", f"{scratch}/ckpt", f"{scratch}/out", once=True)
+    query.awaitTermination()
+    assert sorted((r.topic, r.n_records) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("N7", 5), ("N8", 5)]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= NAME_GROUPS
