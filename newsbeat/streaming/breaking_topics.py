@@ -77,7 +77,7 @@ def start_breaking_topics(spark: SparkSession, source_dir: str, checkpoint: str,
                           once: bool = False) -> StreamingQuery:
     """Append an alert to the table at `out_path` in the micro-batch in which a story breaks.
 
-    Each Parquet file in `source_dir` holds all feed lines of one batch time. State and progress are
+    Each Parquet file in `source_dir` holds all feed lines of one or more batch times. State and progress are
     stored in `checkpoint` and the table's log, so that a restarted query neither loses nor repeats an
     alert.
     """

@@ -87,6 +87,17 @@ def test_dedup_keeps_ids_of_old_late_and_equally_timed_files(spark, scratch):
     assert sorted(r.record_id for r in spark.read.parquet(out).collect()) == ["id0", "id1", "id2"]
 
 
+def test_dedup_follows_arrivals_within_a_shared_file(spark, scratch):
+    # Two made-up feed files in one Parquet file; the one that is first by path arrived last.
+    rows = [(f"n0/2015021823{m}500.gkg.csv", 1, line("id", "20150218234500", "A,1"), pd.Timestamp(at, unit="s", tz="UTC"))
+            for m, at in ((3, 1_700_000_002), (4, 1_700_000_001))]
+    os.makedirs(f"{scratch}/feed")
+    pd.DataFrame(rows, columns=["file_path", "line_no", "line", "arrived_at"]).to_parquet(
+        f"{scratch}/feed/0.parquet", index=False, coerce_timestamps="us")
+    fs.start_dedup_records(spark, f"{scratch}/feed", f"{scratch}/ckpt", f"{scratch}/out", once=True).awaitTermination()
+    assert [r.file_path for r in spark.read.parquet(f"{scratch}/out").collect()] == ["n0/20150218234500.gkg.csv"]
+
+
 def test_watermarked_hours_are_emitted_once(spark, scratch):
     feed = f"{scratch}/feed"
     _stage(feed, FILES, 0)
