@@ -65,6 +65,13 @@ def test_mention_counts_and_batch_tops(spark, scratch):
                    ("2015-02-19 00:15:00", "F"): (2, 2)}
 
 
+def test_batch_tops_take_few_jobs(spark, scratch):
+    _stage(f"{scratch}/feed", FILES, 0)
+    query = fs.start_batch_top_mentions(spark, f"{scratch}/feed", f"{scratch}/ckpt", f"{scratch}/tops", files_per_trigger=4, once=True)
+    query.awaitTermination()
+    assert 1 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 8
+
+
 def test_dedup_keeps_first_arrivals_across_restarts(spark, scratch):
     feed, ckpt, out = f"{scratch}/feed", f"{scratch}/ckpt", f"{scratch}/out"
     _stage(feed, FILES[:3], 0)
