Shuffle the profiles of similar_sources by feature once

Symptom: similar_sources shuffled 115 MB to compare the sources of a 72 MB feed.
Evidence: The feed was read and counted twice, 19 MB of shuffle each time. Finding the names that several sources share took another 31 MB, and the copies of rows sent to the blocks 44 MB.
Fix: Count once and keep the profiles, number the shared names with one window over one shuffle, and sort rows by source before they are copied, so that the copies compress better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 923 s, shuffle 4.60 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.70 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 208 -> 172 MB; at 6 GB of input CPU 2472 -> 1683 s, shuffle 10.33 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 4.21 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 268 -> 570 MB; with hot keys, at 1 GB of input CPU 1046 -> 945 s, shuffle 4.60 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.70 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 208 -> 172 MB.

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from newsbeat.operators.graph import checkpointed
 from newsbeat.operators.ranking import global_positions, top_k_exact
@@ -68,16 +68,23 @@ def most_similar(profiles: DataFrame, k: int, digits: int = 9, rare: int = RARE,
     there once for each block, and the products of two items are summed where they arise. So what is
     shuffled grows with the profiles, not with the pairs of items that share a feature. Features that at
     most `rare` items have are sent only to blocks that hold them.
+
+    Before that, profiles are computed once and dealt by feature once, which no feature makes uneven: it has
+    at most one row for each item, however often the item has it.
     """
+    profiles = checkpointed(profiles)
     sizes = profiles.groupBy("item").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_norm"))
-    items = global_positions(sizes, [F.asc("item")], "id")
+    items = checkpointed(global_positions(sizes, [F.asc("item")], "id"))
     blocks = max(LEAST_BLOCKS, -(-items.count() // block_items))
-    items = checkpointed(items.withColumn("block", F.pmod("id", F.lit(blocks)).cast("int")))
-    rows = checkpointed(profiles.join(items, "item").select("id", "block", "feature", (F.col("value") / F.col("_norm")).alias("weight")))
+    rows = profiles.where(F.col("feature").isNotNull()).repartition("feature")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")).withColumn("_row", F.monotonically_increasing_id())
+    same = Window.partitionBy("feature")
+    rows = rows.select("item", "block", "value", F.min("_row").over(same).alias("place"), F.count(F.lit(1)).over(same).alias("_n"), F.collect_set("block").over(same).alias("_blocks"))
     # A feature of one item adds to no pair.
-    features = rows.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"), F.collect_set("block").alias("_blocks")).where(F.col("_n") > 1)
-    features = checkpointed(features.select("feature", F.monotonically_increasing_id().alias("place"), F.when(F.col("_n") <= rare, F.col("_blocks")).alias("at")))
-    weights = checkpointed(rows.join(features, "feature").select("id", "block", "place", "weight", "at"))
+    shared = rows.where(F.col("_n") > 1).select("item", "block", "place", "value", F.when(F.col("_n") <= rare, F.col("_blocks")).alias("at"))
+    weights = shared.join(items, "item").select("id", "block", "place", (F.col("value") / F.col("_norm")).alias("weight"), "at")
+    # Neighbouring rows of one item have much in common, so their many copies compress well.
+    weights = checkpointed(weights.sortWithinPartitions("id", "place"))
 
     block, every = F.col("block"), F.sequence(F.lit(0), F.lit(blocks - 1))
     at = F.coalesce("at", every)

@@ -57,6 +57,20 @@ def test_products_of_similar_items_are_summed_before_any_shuffle(spark, monkeypa
     assert cut < joined and "Exchange" not in plans[-1][cut:joined]
 
 
+def test_profiles_are_shuffled_by_feature_once(spark, monkeypatch):
+    plans, keep = [], similarity.checkpointed
+    monkeypatch.setattr(similarity, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    rows = [(f"s{k}", f, 1.0 + k) for k in range(12) for f in range(k % 3, 40)]
+    assert most_similar(spark.createDataFrame(rows, "item string, feature long, value double"), 3).count() == 36
+    assert sum(plan.count("hashpartitioning(feature") for plan in plans) == 1
+
+
+def test_rows_without_item_or_feature_join_no_items(spark):
+    rows = [("a", 1, 3.0), ("a", None, 4.0), ("b", 1, 1.0), ("b", None, 0.0), (None, 1, 1.0), ("c", 2, 1.0), (None, 2, 1.0)]
+    got = most_similar(spark.createDataFrame(rows, "item string, feature long, value double"), 3).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, "b", 0.6), ("b", 1, "a", 0.6)]
+
+
 def test_copies_of_copies_form_one_group(spark, scratch):
     names = [f"N{k},1" for k in range(12)]
     files = {"a/20240304001500.gkg.csv": [line("1", "20240304120000", ";".join(names[:10])), line("2", "20240304110000", ";".join(names[1:11]), "b.example"),
