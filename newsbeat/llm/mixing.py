Keep unused texts out of the shuffle of op2 (source mixing)

Symptom: op2 shuffled 598 MB to mix 0.51 GB of documents, though its result holds only ids and numbers.
Evidence: One stage wrote 568 MB: documents were joined with the counts before their texts were hashed for the order, so whole texts were shuffled, and then all rows once more to be numbered.
Fix: Number the documents before the join, by keys without nulls. Numbering and join share one shuffle, which carries a hash instead of the text where the text isn't asked for.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 343 s, shuffle 0.73 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 70 MB; at 6 GB of input CPU 1923 -> 1389 s, shuffle 7.26 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 102 -> 84 MB; with hot keys, at 0.6 GB of input CPU 264 -> 264 s, shuffle 0.24 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -60,9 +60,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     A document's place in its source comes from counts by size and by bucket of the doc_id's hash;
     rows are only numbered inside one such cell, so no source or size meets in one task.
     """
-    size, bucket, before, rate, source_size, target, copies = (fresh_name(docs, c) for c in ("size", "mix_bucket", "mix_before", "mix_rate", "source_size", "target", "copies"))
-    cell = [fresh_name(docs, c) for c in ("cell_source", "cell_size", "cell_bucket")]
-    columns = docs.columns
+    size, bucket, before, number, rate, source_size, target, copies = (
+        fresh_name(docs, c) for c in ("size", "mix_bucket", "mix_before", "mix_number", "mix_rate", "source_size", "target", "copies"))
+    no_source, source = (fresh_name(docs, c) for c in ("no_source", "source_or_empty"))
+    cell = [no_source, source, size, bucket]
     sized = docs.withColumn(size, word_count(F.col("text"))).withColumn(bucket, F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)))
     cells = checkpointed(sized.groupBy("source", F.col(size).alias("n"), F.col(bucket).alias("b")).agg(F.count("*").alias("rows")))
     targets = source_targets(cells.groupBy("source").agg(F.sum(F.col("n") * F.col("rows")).alias("source_size")), weights, max_repeats)
@@ -74,15 +75,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     cells = checkpointed(
         cells.join(groups, F.col("source").eqNullSafe(F.col("group_source")) & (F.col("n") == F.col("group_n")))
         .join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-        .select(*[F.col(c).alias(name) for c, name in zip(("source", "n", "b"), cell)],
+        .select(F.isnull("source").alias(no_source), F.coalesce("source", F.lit("")).alias(source), F.col("n").alias(size), F.col("b").alias(bucket),
                 (F.col("smaller") + F.col("inside")).alias(before), F.col("source_size").alias(source_size), F.col("target").alias(target)))
-    placed = sized.join(cells, [sized["source"].eqNullSafe(cells[cell[0]]), sized[size] == cells[cell[1]], sized[bucket] == cells[cell[2]]])
+    # Keys without nulls let the numbering and the join share one shuffle of the documents.
+    keyed = sized.withColumn(no_source, F.isnull("source")).withColumn(source, F.coalesce("source", F.lit("")))
     order = Window.partitionBy(*cell).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    place = F.col(before) + F.row_number().over(order)
+    placed = keyed.withColumn(number, F.row_number().over(order)).join(cells, cell)
+    place = F.col(before) + F.col(number)
     offset = F.pmod(F.xxhash64(F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     placed = placed.withColumn(before, place).withColumn(rate, F.when(F.col(source_size) > 0, F.col(target) / F.col(source_size)).otherwise(0.0))
     crossed = F.floor(F.col(before) * F.col(rate) + offset) - F.floor((F.col(before) - 1) * F.col(rate) + offset)
-    return placed.select(*[sized[c] for c in columns], size, source_size, target, crossed.alias(copies))
+    return placed.select(*docs.columns, size, source_size, target, crossed.alias(copies))
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:

@@ -190,6 +190,19 @@ def test_mix_keeps_columns_and_odd_rows(docs):
     assert mixing.take_mix(docs).columns == docs.columns
 
 
+def test_mix_shuffles_documents_once_with_the_columns_it_needs(docs):
+    plan = lambda frame: frame._jdf.queryExecution().executedPlan().toString()
+    assert plan(mixing.take_mix(docs)).count("Exchange hashpartitioning") == 2  # of documents and of cells
+    shuffled = plan(mixing.mix_sources(docs).select("doc_id", "copies")).split("Exchange hashpartitioning")[1].split("+- ")[1]
+    assert "xxhash64(text#" in shuffled and not re.search(r"[\[ ]text#", shuffled)
+
+
+def test_mix_tells_a_missing_source_from_an_empty_one(spark):
+    rows = [(i, source, "w " * n) for i, (source, n) in enumerate([(None, 1), ("", 2), (None, 3), ("", 4), ("a", 5), (None, 1)])]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted((r.doc_id, r.source, r.source_size) for r in mixed) == [(0, None, 5), (1, "", 6), (2, None, 5), (3, "", 6), (4, "a", 5), (5, None, 5)]
+
+
 def test_quality_statistics_and_verdict(docs, texts):
     got = {r.doc_id: r for r in perplexity.quality_verdicts(docs).collect()}
     for i, text in texts:
