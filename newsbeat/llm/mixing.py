Count the words of each document once as op2 (source mixing) places it

Symptom: op2 spent more CPU time on placing documents (54 s) than on counting them first (35 s), though both steps read and split the same texts.
Evidence: The plan splits each text twice in that step: once for its size, and once in a filter that looks for missing sizes, which Spark adds because the join is on that column.
Fix: Type the word count as never null, which it is, so that Spark leaves out the filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 343 s, shuffle 0.73 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 70 MB; at 6 GB of input CPU 1923 -> 1389 s, shuffle 7.26 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 102 -> 84 MB; with hot keys, at 0.6 GB of input CPU 264 -> 264 s, shuffle 0.24 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,10 +22,14 @@ _SPACES = " \t\n\x0b\x0c\r"
 
 
 def word_count(text: Column) -> Column:
-    """Words of a text: runs of characters other than space and control characters 9 to 13."""
+    """Words of a text: runs of characters other than space and control characters 9 to 13.
+
+    Its type says that it is never null. Otherwise a join on it would count all words a second time, to
+    look for nulls.
+    """
     inner = F.btrim(text, F.lit(_SPACES))
     words = F.size(F.split(inner, r"[\x20\x09-\x0D]+")).cast("long")
-    return F.when(F.length(inner) > 0, words).otherwise(F.lit(0).cast("long"))
+    return F.coalesce(F.when(F.length(inner) > 0, words), F.lit(0).cast("long"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

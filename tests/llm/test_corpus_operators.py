@@ -197,6 +197,11 @@ def test_mix_shuffles_documents_once_with_the_columns_it_needs(docs):
     assert "xxhash64(text#" in shuffled and not re.search(r"[\[ ]text#", shuffled)
 
 
+def test_mix_counts_words_once_when_it_places_documents(docs):
+    plan = mixing.take_mix(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_mix_tells_a_missing_source_from_an_empty_one(spark):
     rows = [(i, source, "w " * n) for i, (source, n) in enumerate([(None, 1), ("", 2), (None, 3), ("", 4), ("a", 5), (None, 1)])]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
