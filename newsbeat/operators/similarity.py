Sum the products of similar_sources in place with any number of shuffle partitions

Symptom: similar_sources shuffled 2,195 MB over a feed of 404 MB with 100 shuffle partitions, 1,247 MB of it sums of pairs of sources.
Evidence: The rows were dealt into 36 places. If a session has more shuffle partitions than that, Spark deals both sides of the join anew, also by name, so every task held sums of nearly all pairs and shuffled them.
Fix: Deal the rows into at least as many partitions as the session has. Where two blocks of sources have very many rows, split them by name into slices, so that tasks stay bounded as the feed grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 923 s, shuffle 4.60 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.70 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 208 -> 172 MB; at 6 GB of input CPU 2472 -> 1683 s, shuffle 10.33 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 4.21 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 268 -> 570 MB; with hot keys, at 1 GB of input CPU 1046 -> 945 s, shuffle 4.60 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.70 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 208 -> 172 MB.

@@ -17,6 +17,7 @@ from newsbeat.operators.ranking import global_positions, top_k_exact
 RARE = 100
 BLOCK_ITEMS = 1000
 LEAST_BLOCKS = 8
+SLICE_ROWS = 500_000
 
 
 def numbered_members(rows: DataFrame, member: str) -> DataFrame:
@@ -57,6 +58,12 @@ def _joined_in_place(df: DataFrame) -> DataFrame:
         conf.set(key, every)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions. Spark deals the sides of a join anew if they have fewer."""
+    keys = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    return max(int(df.sparkSession.conf.get(key, "1")) for key in keys)
+
+
 def most_similar(profiles: DataFrame, k: int, digits: int = 9, rare: int = RARE, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The k items most similar to each item: item, rank, other, similarity.
 
@@ -67,7 +74,8 @@ def most_similar(profiles: DataFrame, k: int, digits: int = 9, rare: int = RARE,
     Items are dealt into blocks, and each pair of blocks is compared in one place: a profile is sent
     there once for each block, and the products of two items are summed where they arise. So what is
     shuffled grows with the profiles, not with the pairs of items that share a feature. Features that at
-    most `rare` items have are sent only to blocks that hold them.
+    most `rare` items have are sent only to blocks that hold them. Where two blocks have very many rows,
+    these are split by feature into slices, whose sums are added up.
 
     Before that, profiles are computed once and dealt by feature once, which no feature makes uneven: it has
     at most one row for each item, however often the item has it.
@@ -88,16 +96,18 @@ def most_similar(profiles: DataFrame, k: int, digits: int = 9, rare: int = RARE,
 
     block, every = F.col("block"), F.sequence(F.lit(0), F.lit(blocks - 1))
     at = F.coalesce("at", every)
-    left = weights.select(F.col("id").alias("a"), "place", F.col("weight").alias("weight_a"),
+    slices = max(1, -(-2 * weights.count() // (blocks * SLICE_ROWS)))
+    part = F.pmod("place", F.lit(slices)).alias("slice")
+    left = weights.select(F.col("id").alias("a"), "place", part, F.col("weight").alias("weight_a"),
                           block.alias("block_a"), F.explode(F.filter(at, lambda other: other >= block)).alias("block_b"))
-    right = weights.select(F.col("id").alias("b"), "place", F.col("weight").alias("weight_b"),
+    right = weights.select(F.col("id").alias("b"), "place", part, F.col("weight").alias("weight_b"),
                            F.explode(F.filter(at, lambda other: other <= block)).alias("block_a"), block.alias("block_b"))
-    # Dealt by their blocks alone, rows meet and are summed without another shuffle.
-    places = blocks * (blocks + 1) // 2
-    met = left.repartition(places, "block_a", "block_b").join(
-        right.repartition(places, "block_a", "block_b").hint("merge"), ["block_a", "block_b", "place"])
+    # Dealt by their blocks and slices alone, rows meet where they are summed. Only sums of slices are shuffled.
+    keys = ["block_a", "block_b", "slice"]
+    places = max(blocks * (blocks + 1) // 2 * slices, _shuffle_partitions(weights))
+    met = left.repartition(places, *keys).join(right.repartition(places, *keys).hint("merge"), [*keys, "place"])
     met = met.where((F.col("block_a") != F.col("block_b")) | (F.col("a") < F.col("b")))
-    dots = met.groupBy("block_a", "block_b", "a", "b").agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"))
+    dots = met.groupBy(*(keys if slices == 1 else []), "a", "b").agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"))
     pairs = dots.select("a", "b", F.round("dot", digits).alias("similarity")).where(F.col("similarity") > 0)
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"), "similarity")
 

@@ -57,6 +57,27 @@ def test_products_of_similar_items_are_summed_before_any_shuffle(spark, monkeypa
     assert cut < joined and "Exchange" not in plans[-1][cut:joined]
 
 
+def test_products_stay_in_place_with_many_shuffle_partitions(spark, monkeypatch):
+    plans, keep = [], similarity.checkpointed
+    monkeypatch.setattr(similarity, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    rows = [(f"s{k}", f, 1.0 + k) for k in range(12) for f in range(k % 3, 40)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert most_similar(spark.createDataFrame(rows, "item string, feature long, value double"), 3).count() == 36
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert plans[-1].count("Exchange") == 3  # both sides of the join, and the best of each item
+
+
+def test_slices_of_features_add_up(spark, monkeypatch):
+    rows = [(f"s{k}", f, float(1 + k * f % 7)) for k in range(12) for f in range(k % 3, 40, 1 + k % 4)]
+    found = lambda: sorted(map(tuple, most_similar(spark.createDataFrame(rows, "item string, feature long, value double"), 3).collect()))
+    whole = found()
+    monkeypatch.setattr(similarity, "SLICE_ROWS", 20)
+    assert [r[:3] for r in found()] == [r[:3] for r in whole] and [r[3] for r in found()] == pytest.approx([r[3] for r in whole], abs=2e-9)
+
+
 def test_profiles_are_shuffled_by_feature_once(spark, monkeypatch):
     plans, keep = [], similarity.checkpointed
     monkeypatch.setattr(similarity, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
